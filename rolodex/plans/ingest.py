@@ -48,7 +48,7 @@ def first_load_directory(rows: DataFrame, run_ts: dt.datetime = DEFAULT_RUN_TS)
     return d, contacts_flat(d)
 
 
-def _read_manifest(spark: SparkSession, run_dir: str) -> list[dict]:
+def read_manifest(spark: SparkSession, run_dir: str) -> list[dict]:
     path = os.path.join(run_dir, "manifest")
     try:
         done = spark.read.json(path).collect()
@@ -69,6 +69,7 @@ def apply_batches(
     run_dir: str,
     log=print,
     staging_dir: str | None = None,
+    first_step: int = 0,
 ) -> tuple[Directory, list[BatchReport]]:
     """Apply batches in the given order from `start`, resuming a stopped run in `run_dir`.
 
@@ -78,10 +79,10 @@ def apply_batches(
     `staging_dir`, each batch's rows first replace the staging table there,
     even when the batch is then refused.
     """
-    done = {m["batch"]: m for m in _read_manifest(spark, run_dir)}
+    done = {m["batch"]: m for m in read_manifest(spark, run_dir)}
     current = start
     reports: list[BatchReport] = []
-    for step, (name, rows, run_ts) in enumerate(batches):
+    for step, (name, rows, run_ts) in enumerate(batches, start=first_step):
         if name in done:
             entry = done[name]
             if entry["status"] == "applied":

@@ -27,8 +27,9 @@ from rolodex.model import STAGING_COLUMNS, STAGING_SCHEMA
 # Lines per block of the two-level running count.
 BLOCK_LINES = 4096
 # A field: quoted segments and unquoted text without comma or quote, in any mix.
-FIELD_RE = r'\G,((?:"(?:[^"]|"")*"|[^,"])*)'
-QUOTED_SEGMENT_RE = r'"((?:[^"]|"")*)"'
+# Possessive quantifiers keep the matcher from recursing once per character on long fields.
+FIELD_RE = r'\G,((?:"(?:[^"]++|"")*+"|[^,"]++)*+)'
+QUOTED_SEGMENT_RE = r'"((?:[^"]++|"")*+)"'
 # Marks an unquoted empty field for Spark's CSV reader; it never occurs in data.
 NULL_SENTINEL = "\u0001"
 
