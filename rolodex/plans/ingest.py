@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import logging
 import os
 from dataclasses import dataclass, field
 
@@ -28,6 +29,8 @@ from rolodex.sources.csv_upload import csv_scan
 
 DEFAULT_RUN_TS = dt.datetime(2027, 1, 1, tzinfo=dt.timezone.utc)
 
+_log = logging.getLogger("rolodex.ingest")
+
 
 @dataclass
 class BatchReport:
@@ -67,7 +70,7 @@ def apply_batches(
     start: Directory,
     batches: list[tuple[str, DataFrame, dt.datetime]],
     run_dir: str,
-    log=print,
+    log=_log.info,
     staging_dir: str | None = None,
     first_step: int = 0,
 ) -> tuple[Directory, list[BatchReport]]:
@@ -126,28 +129,39 @@ def apply_batches(
     return current, reports
 
 
-def staging_loads(contact_rows: DataFrame) -> list[tuple[str, DataFrame, dt.datetime]]:
+def staging_loads(contact_rows: DataFrame, by_load_dir: str) -> list[tuple[str, DataFrame, dt.datetime]]:
     """Each load of the staging export once, in arrival order (ties by load id).
 
     A load delivered twice repeats every (load_id, line_no); one copy of each
-    line is kept. Only the list of loads reaches the driver.
+    line is kept. The deduplicated rows are written once, partitioned by
+    load, so each batch reads only its own partition instead of scanning the
+    whole export again; the write keeps the shuffle's hash partitioning, so a
+    very large load is still written by many tasks. Only the list of loads
+    reaches the driver.
     """
+    spark = contact_rows.sparkSession
+    (
+        contact_rows.dropDuplicates(["load_id", "line_no"])
+        .write.mode("overwrite").partitionBy("load_id").parquet(by_load_dir)
+    )
     loads = (
         contact_rows.groupBy("load_id").agg(F.min("received_at").alias("received_at"))
         .orderBy("received_at", "load_id").collect()
     )
+    staged = spark.read.parquet(by_load_dir)
     out = []
     for row in loads:
-        rows = contact_rows.filter(F.col("load_id") == row["load_id"]).dropDuplicates(["load_id", "line_no"])
+        rows = staged.filter(F.col("load_id") == row["load_id"])
         out.append((f"load-{row['load_id']}", rows, row["received_at"]))
     return out
 
 
 def ingest_staging_loads(
-    spark: SparkSession, contact_rows: DataFrame, snapshot: Directory, run_dir: str, log=print
+    spark: SparkSession, contact_rows: DataFrame, snapshot: Directory, run_dir: str, log=_log.info
 ) -> tuple[Directory, list[BatchReport]]:
     """Apply every staging load once, in arrival order, to the snapshot."""
-    return apply_batches(spark, snapshot, staging_loads(contact_rows), run_dir, log)
+    loads = staging_loads(contact_rows, os.path.join(run_dir, "staging-by-load"))
+    return apply_batches(spark, snapshot, loads, run_dir, log)
 
 
 def csv_batches(
@@ -161,7 +175,7 @@ def csv_batches(
     spark = csv_lines.sparkSession
     rows, refused = csv_scan(csv_lines)
     refused = refused.collect()
-    rows.write.mode("overwrite").parquet(parsed_dir)
+    rows.write.mode("overwrite").partitionBy("file_name").parquet(parsed_dir)
     rows = spark.read.parquet(parsed_dir)
     files = [r["file_name"] for r in csv_lines.select("file_name").distinct().collect()]
     bad = {r["file_name"]: r for r in refused}
@@ -178,7 +192,7 @@ def csv_batches(
 
 def ingest_csv_files(
     spark: SparkSession, csv_lines: DataFrame, snapshot: Directory, run_dir: str,
-    run_ts: dt.datetime = DEFAULT_RUN_TS, log=print,
+    run_ts: dt.datetime = DEFAULT_RUN_TS, log=_log.info,
 ) -> tuple[Directory, list[BatchReport]]:
     """Apply each CSV upload as one batch, in file name order, to the snapshot."""
     batches = csv_batches(csv_lines, run_ts, os.path.join(run_dir, "parsed"))

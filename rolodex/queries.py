@@ -9,6 +9,7 @@ each. Jobs that write tables put them in a new folder under the session's
 
 from __future__ import annotations
 
+import logging
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +29,7 @@ from rolodex.sources import csv_upload, export
 from rolodex.sources import requests as request_source
 
 RUN_TS = ingest_plan.DEFAULT_RUN_TS
+_log = logging.getLogger("rolodex.queries")
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -140,7 +142,7 @@ def _refused(surv: DataFrame) -> bool:
     try:
         load_ops.refuse_incomplete_names(surv)
     except load_ops.LoadRefused as err:
-        print(f"load refused: {err}")
+        _log.warning("load refused: %s", err)
         return True
     return False
 
@@ -192,7 +194,7 @@ def first_load_directory(spark: SparkSession, data_dir: str) -> DataFrame:
     try:
         return ingest_plan.first_load_directory(contact_rows(spark, data_dir), RUN_TS)[1]
     except load_ops.LoadRefused as err:
-        print(f"load refused: {err}")
+        _log.warning("load refused: %s", err)
         return lookups.contacts_flat(Directory.empty(spark))
 
 

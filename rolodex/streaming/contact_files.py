@@ -12,6 +12,7 @@ replayed after a crash skips every upload already in the manifest.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +28,8 @@ CSV_LINES_SCHEMA = StructType([
     StructField("line", StringType()),
 ])
 
+_log = logging.getLogger("rolodex.ingest")
+
 
 def current_state(spark: SparkSession, run_dir: str, snapshot: Directory) -> tuple[Directory, list[dict]]:
     """The directory after the last applied batch of the run (the snapshot if none)."""
@@ -38,7 +41,7 @@ def current_state(spark: SparkSession, run_dir: str, snapshot: Directory) -> tup
 
 def stream_contact_files(
     spark: SparkSession, landing_dir: str, snapshot: Directory, run_dir: str,
-    run_ts: dt.datetime = DEFAULT_RUN_TS, log=print,
+    run_ts: dt.datetime = DEFAULT_RUN_TS, log=_log.info,
 ) -> Directory:
     """Apply every upload in `landing_dir` and return the final directory.
 
