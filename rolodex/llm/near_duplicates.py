@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rolodex.llm.hashing import mix, text_slices, word_hashes
@@ -22,6 +22,8 @@ from rolodex.llm.tables import components, map_batches, read_table, stored
 #: Entries in each of the two collections, and minimum hashes in an entry. Two documents of
 #: similarity s miss every table with a chance of about 2 * (1 - s**ROWS) ** BANDS: 0.15 % at 0.8.
 BANDS, ROWS = 10, 3
+#: Candidates of a table that a round compares with all others there.
+HUBS = 16
 _FACTORS = np.random.default_rng(7).integers(1, 1 << 63, (2 * BANDS * ROWS, 2), np.uint64) * np.uint64(2) + np.uint64(1)
 #: Shingles hashed at once, which bounds the memory that a very long document takes.
 _BLOCK = 1 << 14
@@ -101,6 +103,13 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     )
 
 
+def _undecided(tables: DataFrame) -> DataFrame:
+    """The tables whose documents are in several components; of those with the same documents, one."""
+    documents = F.sum(F.xxhash64("id").cast("decimal(38,0)")).alias("documents")
+    several = tables.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"), documents).where("low < high")
+    return tables.join(several.groupBy("documents").agg(F.min("key").alias("key")).select("key"), "key")
+
+
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Group documents whose sets of `words`-word shingles have a Jaccard similarity of `percent` % or more.
 
@@ -126,32 +135,33 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     keys = F.flatten(F.transform(first, lambda a, i: F.transform(second, lambda b, j: F.xxhash64(a, b, i, j))))
     tabled = nodes.select(F.col("node").alias("id"), F.col("n_shingles").alias("n"), F.explode(keys).alias("key"))
     shared = tabled.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high").select("key")
-    open_tables = stored(tabled.join(shared, "key").withColumn("component", F.col("id")), "candidates")
-
-    candidates = open_tables.select(F.col("id").alias("doc_id")).distinct()
-    sets = stored(shingle_sets(docs.join(candidates, "doc_id"), words), "shingles")
-    links = None
-    while not open_tables.isEmpty():
-        hubs = open_tables.groupBy("key").agg(F.min(F.struct("id", "n", "component")).alias("hub"))
-        compared = open_tables.join(hubs, "key")
+    tables = stored(tabled.join(shared, "key").withColumn("component", F.col("id")), "candidates")
+
+    sets = stored(shingle_sets(docs.join(tables.select(F.col("id").alias("doc_id")).distinct(), "doc_id"), words), "shingles")
+    links = groups = None
+    hubs_each = 1
+    while not tables.isEmpty():
+        hubs = tables.groupBy("key", "component").agg(F.min(F.struct("id", "n")).alias("hub"))
+        hubs = hubs.withColumn("i", F.row_number().over(Window.partitionBy("key").orderBy("component"))).where(F.col("i") <= hubs_each)
+        hubs = hubs.select("key", F.col("component").alias("of"), "hub")
         pairs = (
-            compared.where("component != hub.component")
+            tables.join(hubs, "key").where("component != of")
             .where(100 * F.least("n", "hub.n") >= percent * F.greatest("n", "hub.n"))
-            .select(F.col("hub.id").alias("a"), F.col("id").alias("b")).distinct()
+            .select(F.least("id", "hub.id").alias("a"), F.greatest("id", "hub.id").alias("b")).distinct()
         )
-        found = _confirmed(pairs, sets, percent)
-        links = stored(found if links is None else links.unionByName(found), "links")
-        groups = stored(components(links), "components")
+        found = stored(_confirmed(pairs, sets, percent), "links")
+        if groups is None or not found.isEmpty():
+            links = found if links is None else links.unionByName(found)
+            groups = components(links)
         rest = (
-            compared.where("id != hub.id").select("key", "id", "n")
+            tables.join(hubs.select("key", F.col("hub.id").alias("id")), ["key", "id"], "left_anti").drop("component")
             .join(groups.withColumnRenamed("node", "id"), "id", "left")
             .withColumn("component", F.coalesce("component", "id"))
         )
-        split = rest.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-        open_tables = stored(rest.join(split.select("key"), "key"), "candidates")
+        tables, hubs_each = stored(_undecided(rest), "candidates"), HUBS
 
     of_set = nodes.drop("entries")
-    if links is not None:
+    if groups is not None:
         of_set = of_set.join(groups, "node", "left").withColumn("node", F.coalesce("component", "node")).drop("component")
     return (
         made.drop("collections").join(of_set, identity, "left")
