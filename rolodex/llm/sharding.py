@@ -24,11 +24,12 @@ def _bytes_by(docs: DataFrame, column: str, shards: int) -> dict[int, float]:
 def _homes(docs: DataFrame, capacity: float, full: list[int]) -> DataFrame:
     """(link, homes): the shards where most of a link's documents are, as many as they need room in.
 
-    A link that fits one shard and is spread over several avoids the `full` ones.
+    A link too large for one shard gets one more than it would fill, as others live there too. One that fits one shard and is spread over several avoids the `full` ones.
     """
     votes = docs.groupBy("link", "shard").agg(F.count(F.lit(1)).alias("n"), F.sum("size").alias("bytes"))
     link = Window.partitionBy("link")
-    votes = votes.withColumn("needed", F.ceil(F.sum("bytes").over(link) / capacity)).withColumn("all", F.sum("n").over(link))
+    shares = F.ceil(F.sum("bytes").over(link) / capacity)
+    votes = votes.withColumn("needed", F.when(shares > 1, shares + 1).otherwise(1)).withColumn("all", F.sum("n").over(link))
     avoided = F.col("shard").isin(full) & (F.col("needed") == 1) & (F.col("n") < F.col("all"))
     ranked = votes.withColumn("place", F.row_number().over(link.orderBy(avoided, F.desc("n"), F.xxhash64("link", "shard"))))
     return ranked.where("all > 1 and place <= needed").groupBy("link").agg(F.sort_array(F.collect_list("shard")).alias("homes"))
