@@ -1,26 +1,19 @@
 """Stable ids and global ranks.
 
 New rows get `largest existing id + rank of their natural key`, ranked in
-code-point order, so ids never depend on partitioning or file order. A global
-rank cannot be a plain `row_number()` over all rows on a big table, because
-that runs in one task. Below a checked row count it is; above it the rows are
-range-partitioned, checkpointed (so the sampled boundaries cannot change if a
-task is retried), numbered inside each partition and shifted by the sizes of
-the partitions before them.
+code-point order, so ids never depend on partitioning or file order. For a
+global rank the rows are range-partitioned in order and stored (so the sampled
+boundaries cannot change if a task is retried), numbered inside each partition
+and shifted by the sizes of the partitions before them.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
-from rolodex.runtime import remember, shared_folder
+from rolodex.runtime import stored
 
-# Up to this many rows a global rank is computed in one task.
-SINGLE_TASK_RANK_ROWS = 2_000_000
-# Rows per range partition when ranking more rows than that.
-ROWS_PER_RANGE = 1_000_000
 _LOCAL_BITS = 33
 
 
@@ -36,41 +29,26 @@ def rank_rows(df: DataFrame, order: list[str | Column], rank_col: str, base: int
     `order` should be a total order on the rows; rows that tie on it get
     distinct ranks in an unspecified order.
     """
-    df = remember(df)
-    n = df.count()
-    if n <= SINGLE_TASK_RANK_ROWS:
-        w = Window.orderBy(*order)
-        return df.withColumn(rank_col, F.row_number().over(w).cast("long") + F.lit(base))
-    spark = df.sparkSession
-    shared_folder(spark)
-    parts = max(1, -(-n // ROWS_PER_RANGE))
-    ranged = (
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = stored(
         df.repartitionByRange(parts, *order)
         .sortWithinPartitions(*order)
-        .withColumn("_mid", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
-    )
-    counts = ranged.groupBy(F.shiftright("_mid", _LOCAL_BITS).alias("_pid")).count().collect()
-    offsets, running = [], 0
-    for row in sorted(counts, key=lambda r: r["_pid"]):
-        offsets.append((int(row["_pid"]), running))
-        running += int(row["count"])
-    offset_df = spark.createDataFrame(
-        offsets, StructType([StructField("_pid", LongType()), StructField("_offset", LongType())])
+        .withColumn("_mid", F.monotonically_increasing_id()),
+        "ranges",
     )
+    ranged = ranged.withColumn("_pid", F.shiftright("_mid", _LOCAL_BITS))
+    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per range partition, whatever the number of rows.
+    sizes = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = sizes.select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
     local = F.col("_mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))
     return (
-        ranked_join(ranged.withColumn("_pid", F.shiftright("_mid", _LOCAL_BITS)), offset_df)
+        ranged.join(F.broadcast(offsets), "_pid")
         .withColumn(rank_col, F.col("_offset") + local + F.lit(1 + base))
         .drop("_mid", "_pid", "_offset")
     )
 
 
-def ranked_join(ranged: DataFrame, offsets: DataFrame) -> DataFrame:
-    # One offset row per range partition: the broadcast side is bounded by the partition count.
-    return ranged.join(F.broadcast(offsets), "_pid")
-
-
 def assign_ids(new_rows: DataFrame, key: list[str], id_col: str, base: int) -> DataFrame:
     """Give rows unique ids `base + 1, base + 2, ...` in code-point order of `key`."""
     return rank_rows(new_rows, [F.col(k).asc_nulls_last() for k in key], id_col, base)

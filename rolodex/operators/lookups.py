@@ -8,7 +8,7 @@ the table (or one large group) into one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rolodex.functions.text import email_normalized, email_ok, is_state_code, strip_unicode
@@ -151,13 +151,19 @@ def list_phones(d: Directory, calls: DataFrame) -> tuple[DataFrame, DataFrame]:
     return rows, rejected
 
 
+def _bounded(text: Column, valid: Column, default: int) -> Column:
+    """The integer in `text`; one of any length beyond the range of row numbers becomes its end."""
+    far = F.lit(10**18).cast("decimal(38,0)")
+    number = F.coalesce(text.try_cast("decimal(38,0)"), F.when(F.trim(text).startswith("-"), -far).otherwise(far))
+    return F.when(text.isNotNull() & valid, F.greatest(-far, F.least(far, number))).otherwise(F.lit(default).cast("decimal(38,0)"))
+
+
 def parse_page(calls: DataFrame) -> DataFrame:
     """limit and offset of listing calls, with defaults, and why a call is refused."""
     lim, off = F.col("limit_text"), F.col("offset_text")
     lim_ok = lim.isNull() | lim.rlike(INTEGER_RE)
     off_ok = off.isNull() | off.rlike(INTEGER_RE)
-    limit = F.coalesce(F.when(lim_ok, lim.cast("decimal(38,0)")), F.lit(DEFAULT_LIMIT).cast("decimal(38,0)"))
-    offset = F.coalesce(F.when(off_ok, off.cast("decimal(38,0)")), F.lit(DEFAULT_OFFSET).cast("decimal(38,0)"))
+    limit, offset = _bounded(lim, lim_ok, DEFAULT_LIMIT), _bounded(off, off_ok, DEFAULT_OFFSET)
     reason = (
         F.when(~(lim_ok & off_ok), F.lit("not_integer"))
         .when((limit < 0) | (offset < 0), F.lit("negative"))
@@ -189,14 +195,6 @@ def list_contacts(d: Directory, calls: DataFrame) -> tuple[DataFrame, DataFrame]
     return rows, rejected
 
 
-def read_calls(api_calls: DataFrame, route: str) -> DataFrame:
-    """GET calls of one route, as parsed by parse_reads."""
-    reads = parse_reads(api_calls)
-    if route == "GET /cities?state":
-        return reads.filter((F.col("path") == "/cities") & F.col("state_param").isNotNull())
-    return reads.filter(F.col("route") == route)
-
-
 # Reference SQL (DuckDB, snapshot tables as views named dir_<table>).
 
 CONTACTS_FLAT_SQL = """

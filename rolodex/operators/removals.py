@@ -36,9 +36,11 @@ def _cascade_contacts(d: Directory, gone: DataFrame) -> Directory:
 def delete_cascade(removals: DataFrame, d: Directory) -> tuple[Directory, DataFrame]:
     """Delete ordered contacts with their addresses, phones and memberships.
 
+    Orders for ids that no contact has remove nothing, not even children left without a contact.
     Returns the new directory and one row per touched table with rows removed and left.
     """
     gone = _ids(removals, ["contact"]).select(F.col("entity_id").alias("contact_id"))
+    gone = gone.join(d.contacts, "contact_id", "left_semi")
     new = _cascade_contacts(d, gone)
     flagged = gone.withColumn("_gone", F.lit(True))
     parts = []
@@ -70,9 +72,9 @@ def _clear(child: DataFrame, col: str, gone: DataFrame, touch: dict[str, object]
 
 
 def delete_set_null(removals: DataFrame, d: Directory, run_ts: dt.datetime) -> tuple[Directory, DataFrame]:
-    """Delete ordered companies and cities; clear references to them, stamping contacts."""
-    companies = _ids(removals, ["company"])
-    cities = _ids(removals, ["city"])
+    """Delete ordered companies and cities that exist; clear references to them, stamping contacts."""
+    companies = _ids(removals, ["company"]).join(d.companies, F.col("entity_id") == F.col("company_id"), "left_semi")
+    cities = _ids(removals, ["city"]).join(d.cities, F.col("entity_id") == F.col("city_id"), "left_semi")
     contacts, c_changed = _clear(d.contacts, "company_id", companies, {"updated_at": run_ts})
     addresses, a_changed = _clear(d.addresses, "city_id", cities)
     new = d.replace(

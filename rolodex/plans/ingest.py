@@ -13,8 +13,10 @@ import datetime as dt
 import json
 import logging
 import os
+import uuid
 from dataclasses import dataclass, field
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,7 +57,9 @@ def read_manifest(spark: SparkSession, run_dir: str) -> list[dict]:
     path = os.path.join(run_dir, "manifest")
     try:
         done = spark.read.json(path).collect()
-    except Exception:
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
         return []
     return sorted((r.asDict() for r in done), key=lambda r: r["step"])
 
@@ -116,7 +120,8 @@ def apply_batches(
                 _write_manifest(spark, run_dir, {"step": step, "batch": name, "status": "refused", "reason": str(err)})
                 reports.append(report)
                 continue
-            folder = os.path.join(run_dir, f"step-{step:06d}")
+            # A new folder for each attempt: one that stopped halfway is never read or written again.
+            folder = os.path.join(run_dir, f"step-{step:06d}-{uuid.uuid4().hex}")
             nxt.write(folder)
         current = Directory.read(spark, folder)
         report.violations = [tuple(r) for r in integrity_violations(current).collect()]
@@ -176,7 +181,7 @@ def csv_batches(
     rows, refused = csv_scan(csv_lines)
     refused = refused.collect()
     rows.write.mode("overwrite").partitionBy("file_name").parquet(parsed_dir)
-    rows = spark.read.parquet(parsed_dir)
+    rows = spark.read.schema(rows.schema).parquet(parsed_dir)  # there is no file if all uploads are refused
     files = [r["file_name"] for r in csv_lines.select("file_name").distinct().collect()]
     bad = {r["file_name"]: r for r in refused}
     out: list[tuple[str, DataFrame | None, object]] = []

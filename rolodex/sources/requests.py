@@ -64,12 +64,13 @@ def with_routes(api_calls: DataFrame) -> DataFrame:
 def _object_body(body: Column) -> Column:
     """The body as a VARIANT object if it is exactly one complete JSON object, else NULL.
 
-    Wrapping in brackets makes trailing content ('{...} {...}') a parse error
-    and a second value ('{...},{...}') an array of two.
+    The body is parsed as the first element of an array whose second and last
+    is the body's own hash, so whatever follows the object moves or loses it.
     """
-    arr = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
+    arr = F.try_parse_json(F.concat(F.lit("["), body, F.lit(',"'), F.md5(body), F.lit('"]')))
     first = F.try_variant_get(arr, "$[0]", "variant")
-    one = F.coalesce(F.try_variant_get(arr, "$[1]", "variant").isNull(), F.lit(False))
+    alone = F.try_variant_get(arr, "$[2]", "variant").isNull()
+    one = alone & F.coalesce(F.try_variant_get(arr, "$[1]", "string") == F.md5(body), F.lit(False))
     is_obj = F.schema_of_variant(first).startswith("OBJECT")
     return F.when(arr.isNotNull() & one & is_obj, first)
 

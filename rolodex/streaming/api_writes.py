@@ -22,6 +22,7 @@ import json
 import os
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
@@ -45,7 +46,9 @@ BEFORE_ALL = -(2**63)
 def _manifest(spark: SparkSession, run_dir: str) -> list[dict]:
     try:
         rows = spark.read.json(os.path.join(run_dir, "manifest")).collect()
-    except Exception:
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
         return []
     return sorted((r.asDict() for r in rows), key=lambda r: r["batch_id"])
 

@@ -1,7 +1,9 @@
-"""Id assignment: consecutive ranks in key order, the same on both the one-task and the ranged path."""
+"""Id assignment: consecutive ranks in key order, whatever the number of partitions."""
 
 from __future__ import annotations
 
+import pytest
+
 import rolodex.operators.keys as keys
 
 
@@ -11,19 +13,19 @@ def test_ranks_follow_code_point_order(spark):
     assert got == {"B": 11, "a": 12, "ab": 13, "b": 14, "á": 15}
 
 
-def test_ranged_path_matches_single_task(spark, monkeypatch):
-    df = spark.range(5000).selectExpr("cast((id * 7919) % 5000 as string) as k").repartition(7)
-    small = sorted(tuple(r) for r in keys.assign_ids(df, ["k"], "id", 3).collect())
-    monkeypatch.setattr(keys, "SINGLE_TASK_RANK_ROWS", 0)
-    monkeypatch.setattr(keys, "ROWS_PER_RANGE", 600)
-    ranged = sorted(tuple(r) for r in keys.assign_ids(df, ["k"], "id", 3).collect())
-    assert ranged == small
-    assert sorted(r[1] for r in ranged) == list(range(4, 5004))
+@pytest.mark.parametrize("parts", ["1", "9"])
+def test_ranks_do_not_depend_on_partitions(spark, parts):
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", parts)
+    try:
+        df = spark.range(5000).selectExpr("cast((id * 7919) % 5000 as string) as k").repartition(7)
+        ranked = sorted((r["k"], r["id"]) for r in keys.assign_ids(df, ["k"], "id", 3).collect())
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", usual)
+    assert ranked == [(k, i + 4) for i, k in enumerate(sorted(map(str, range(5000))))]
 
 
-def test_rank_within_groups(spark, monkeypatch):
-    monkeypatch.setattr(keys, "SINGLE_TASK_RANK_ROWS", 0)
-    monkeypatch.setattr(keys, "ROWS_PER_RANGE", 3)
+def test_rank_within_groups(spark):
     rows = [("x", 3), ("x", 1), ("y", 2), ("x", 2), (None, 5), ("y", 1)]
     df = spark.createDataFrame(rows, "g string, v int")
     got = sorted(
