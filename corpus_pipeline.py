@@ -12,7 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from rolodex.llm import exact_duplicates, mixing, near_duplicates, packing, quality
-from rolodex.llm.tables import read_table, stored
+from rolodex.llm.tables import read_table
+from rolodex.runtime import stored
 
 
 def _kept(docs: DataFrame, verdicts: DataFrame) -> DataFrame:

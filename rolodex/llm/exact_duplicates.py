@@ -10,7 +10,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rolodex.llm.tables import map_batches, read_table, stored
+from rolodex.llm.tables import map_batches, read_table
+from rolodex.runtime import stored
 
 #: Text that one table in memory may hold. Records that do not fit go to the next level's files.
 TABLE_BYTES = 64 << 20

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rolodex.llm.tables import WORD_PATTERN, read_table, stored
+from rolodex.llm.tables import WORD_PATTERN, read_table
+from rolodex.runtime import stored
 
 #: Ranges of the random key in each source; a running sum works on one range at a time.
 RANGE_BITS = 12

@@ -17,13 +17,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rolodex.llm.hashing import mix, text_slices, word_hashes
-from rolodex.llm.tables import components, map_batches, read_table, stored
+from rolodex.llm.tables import components, map_batches, read_table
+from rolodex.runtime import stored
 
 #: Entries in each of the two collections, and minimum hashes in an entry. Two documents of
 #: similarity s miss every table with a chance of about 2 * (1 - s**ROWS) ** BANDS: 0.15 % at 0.8.
 BANDS, ROWS = 10, 3
-#: Candidates of a table that a round compares with all others there.
-HUBS = 16
+#: Rounds that compare one candidate of a table's largest component with all others there. Each leaves
+#: a fraction of a group of copies unconnected; later rounds take up to HUBS of those left instead.
+JOINING, HUBS = 2, 64
 _FACTORS = np.random.default_rng(7).integers(1, 1 << 63, (2 * BANDS * ROWS, 2), np.uint64) * np.uint64(2) + np.uint64(1)
 #: Shingles hashed at once, which bounds the memory that a very long document takes.
 _BLOCK = 1 << 14
@@ -139,10 +141,12 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
 
     sets = stored(shingle_sets(docs.join(tables.select(F.col("id").alias("doc_id")).distinct(), "doc_id"), words), "shingles")
     links = groups = None
-    hubs_each = 1
+    turn = 0
     while not tables.isEmpty():
-        hubs = tables.groupBy("key", "component").agg(F.min(F.struct("id", "n")).alias("hub"))
-        hubs = hubs.withColumn("i", F.row_number().over(Window.partitionBy("key").orderBy("component"))).where(F.col("i") <= hubs_each)
+        hubs = tables.groupBy("key", "component").agg(F.min(F.struct("id", "n")).alias("hub"), F.count(F.lit(1)).alias("members"))
+        few = F.col("members") * (-1 if turn < JOINING else 1)
+        place = F.row_number().over(Window.partitionBy("key").orderBy(few, "component"))
+        hubs = hubs.withColumn("place", place).where(F.col("place") <= (1 if turn < JOINING else HUBS))
         hubs = hubs.select("key", F.col("component").alias("of"), "hub")
         pairs = (
             tables.join(hubs, "key").where("component != of")
@@ -158,7 +162,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
             .join(groups.withColumnRenamed("node", "id"), "id", "left")
             .withColumn("component", F.coalesce("component", "id"))
         )
-        tables, hubs_each = stored(_undecided(rest), "candidates"), HUBS
+        tables, turn = stored(_undecided(rest), "candidates"), turn + 1
 
     of_set = nodes.drop("entries")
     if groups is not None:

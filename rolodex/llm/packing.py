@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rolodex.llm.hashing import mix
-from rolodex.llm.tables import map_batches, read_table, running_start, stored
+from rolodex.llm.tables import map_batches, read_table, running_start
 from rolodex.llm.tokens import encoded
+from rolodex.runtime import stored
 
 #: Tokens in a sequence, and the id that ends a document.
 SEQUENCE, END = 4096, 2

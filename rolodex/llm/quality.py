@@ -7,7 +7,8 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rolodex.llm.tables import WORD_PATTERN, read_table, stored
+from rolodex.llm.tables import WORD_PATTERN, read_table
+from rolodex.runtime import stored
 
 SPACES = " \t\n\x0b\f\r"
 SYMBOLS = r"[#*$%&|<>]"

@@ -19,7 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rolodex.llm.hashing import mix, text_slices, word_hashes
-from rolodex.llm.tables import WORD_PATTERN, map_batches, read_table, stored
+from rolodex.llm.tables import WORD_PATTERN, map_batches, read_table
+from rolodex.runtime import stored
 
 #: Words in a node.
 NODE = 8

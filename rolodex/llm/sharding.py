@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rolodex.llm.tables import numbered_within, read_table, running_start, stored
+from rolodex.llm.tables import numbered_within, read_table, running_start
+from rolodex.runtime import stored
 
 #: Rounds in which documents may move towards their neighbours.
 ROUNDS = 4
@@ -55,7 +56,7 @@ def balanced_shards(docs: DataFrame, shards: int = 16, rounds: int = ROUNDS) ->
     full: list[int] = []
     for turn in range(rounds + 1):
         placed = stored(placed, "shards")
-        chosen = F.get("homes", F.pmod(F.xxhash64("doc_id"), F.size("homes")).cast("int"))
+        chosen = F.get("homes", F.pmod(F.xxhash64("doc_id", F.lit(turn)), F.size("homes")).cast("int"))
         wishes = placed.join(_homes(placed.where("link is not null"), capacity, full), "link", "left")
         at_home = F.coalesce(F.array_contains("homes", F.col("shard")), F.lit(False))
         wishes = wishes.select(*placed.columns, at_home.alias("home"), F.when(~at_home, chosen).alias("wish"))

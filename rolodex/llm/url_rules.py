@@ -8,7 +8,8 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rolodex.llm.tables import read_table, stored
+from rolodex.llm.tables import read_table
+from rolodex.runtime import stored
 
 #: Verdict, host and path: a rule holds for its host and all subdomains.
 FIXED_RULES = (("block", "net", "/"), ("allow", "example.net", "/en/"), ("block", "example.com", "/de/"), ("allow", "org", "/fr/"))

@@ -10,7 +10,8 @@ import numpy as np
 from tokenizers import Tokenizer
 
 from rolodex.llm import mixing, packing, quality, sharding
-from rolodex.llm.tables import stored
+from rolodex.runtime import stored
+
 from tests.llm.samples import WORD, documents, texts
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -93,13 +94,16 @@ def test_shards_are_even_and_keep_groups(spark):
     docs = spark.createDataFrame(rows, "doc_id long, size long, link long")
     got = sharding.balanced_shards(docs).collect()
     assert sorted(r["doc_id"] for r in got) == list(range(6000))
-    held, groups = collections.Counter(), collections.defaultdict(set)
+    held, groups, large = collections.Counter(), collections.defaultdict(set), collections.Counter()
     for r in got:
         held[r["shard"]] += r["size"]
         groups[r["link"]].add(r["shard"])
+        large[r["shard"]] += r["link"] == -1
     assert set(held) == set(range(16)) and max(held.values()) - min(held.values()) <= 300
     together = sum(len(shards) == 1 for link, shards in groups.items() if link not in (None, -1))
-    assert together >= 0.9 * 500 and len(groups[-1]) <= 9
+    assert together >= 0.9 * 500
+    # The large group fills 4.6 shards. Few of its documents find no room in the six it gets.
+    assert sum(n for _, n in large.most_common(6)) >= 0.95 * 2000
 
 
 def test_empty_tables(spark):
