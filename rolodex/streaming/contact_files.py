@@ -45,8 +45,8 @@ def stream_contact_files(
 ) -> Directory:
     """Apply every upload in `landing_dir` and return the final directory.
 
-    Runs with an available-now trigger: it processes what has landed and
-    stops; started again with the same `run_dir` it continues where it ended.
+    Runs with an available-now trigger: it processes what has landed, in order
+    of upload names and with the files of one upload together, and stops; started again with the same `run_dir` it continues where it ended.
     """
     def apply(batch: DataFrame, batch_id: int) -> None:
         state, entries = current_state(spark, run_dir, snapshot)
@@ -62,7 +62,6 @@ def stream_contact_files(
 
     stream = (
         spark.readStream.schema(CSV_LINES_SCHEMA)
-        .option("maxFilesPerTrigger", 1)
         .parquet(landing_dir)
         .select("file_name", "line_no", "line")
         .filter(F.col("line").isNotNull())
