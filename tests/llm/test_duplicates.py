@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import collections
 import hashlib
+import random
 
 from rolodex.llm import exact_duplicates, near_duplicates, repeated_passages
 from tests.llm.samples import WORD, documents, texts
@@ -38,20 +39,36 @@ def _shingles(text, size):
     return {tuple(words[i : i + size]) for i in range(max(len(words) - size + 1, min(len(words), 1)))}
 
 
-def test_near_groups(spark):
-    sets = [_shingles(text, 2) for text in texts()]
+def _assert_near_groups(spark, rows, size):
+    sets = [_shingles(text, size) for text in rows]
     root = list(range(len(sets)))
     for i, a in enumerate(sets):
         for j, b in enumerate(sets[:i]):
             if a and b and 100 * len(a & b) >= 80 * len(a | b):
                 low, high = sorted((root[i], root[j]))
                 root = [low if r == high else r for r in root]
-    got = _rows(near_duplicates.near_duplicates(documents(spark), words=2))
+    got = _rows(near_duplicates.near_duplicates(documents(spark, rows), words=size))
     assert {i: (r["n_shingles"], r["component_id"], r["kept"]) for i, r in got.items()} == {
         i: (len(sets[i]), root[i], root[i] == i) for i in range(len(sets))
     }
 
 
+def test_near_groups(spark):
+    _assert_near_groups(spark, texts(), 2)
+
+
+def test_many_unlike_variants_of_one_text(spark):
+    draw = random.Random(3)
+    base = [f"w{i}" for i in range(150)]
+    rows = []
+    for i in range(400):
+        variant = list(base)
+        for place in draw.sample(range(150), draw.randrange(1, 14)):
+            variant[place] = f"v{draw.randrange(10**6)}"
+        rows.append(" ".join(variant))
+    _assert_near_groups(spark, rows, 5)
+
+
 def test_repeated_passages(spark):
     rows = texts()
     words = [WORD.findall(text or "") for text in rows]
