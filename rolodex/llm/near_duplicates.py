@@ -204,6 +204,13 @@ def _close_pairs(left: DataFrame, texts: DataFrame, words: int, percent: int) ->
     return met.where("of_a != of_b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
+def _joined(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """The components (node, component) after more links (a, b)."""
+    if links.isEmpty():
+        return groups
+    return components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(links))
+
+
 def _linked(docs: DataFrame, nodes: DataFrame, tables: DataFrame, pairs: DataFrame, words: int, percent: int) -> DataFrame:
     """(node, component) of all linked nodes, from the first hubs' `pairs` and the other rows (key, id) of their tables."""
     more = tables.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
@@ -221,15 +228,14 @@ def _linked(docs: DataFrame, nodes: DataFrame, tables: DataFrame, pairs: DataFra
     hubs = tables.join(linked, "id", "left").groupBy("key").agg(F.max_by(F.struct("id", "component"), most).alias("hub"))
     met = tables.join(hubs, "key").where("component != hub.component")
     pairs = _likely(met.select(F.col("hub.id").alias("a"), F.col("id").alias("b")).distinct(), nodes, percent)
-    links = links.unionByName(stored(_confirmed(pairs, texts, words, percent), "links"))
-    groups = components(links)
+    groups = _joined(groups, stored(_confirmed(pairs, texts, words, percent), "links"))
 
     rest = tables.join(hubs.select("key", "hub.id"), ["key", "id"], "left_anti").select("key", "id")
     left = stored(_several_components(rest, groups).select("id", "component").distinct(), "unconnected")
     if left.isEmpty():
         return groups
     pairs = _likely(_close_pairs(left, texts, words, percent), nodes, percent)
-    return components(links.unionByName(stored(_confirmed(pairs, texts, words, percent), "links")))
+    return _joined(groups, stored(_confirmed(pairs, texts, words, percent), "links"))
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
