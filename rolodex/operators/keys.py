@@ -17,6 +17,16 @@ from rolodex.runtime import stored
 _LOCAL_BITS = 33
 
 
+def join_known(df: DataFrame, other: DataFrame, key: str, row_id: str) -> DataFrame:
+    """Left join on `key`, in which rows without a key are spread over all tasks by `row_id`.
+
+    They match nothing, and a plain join would send every one of them to the same task.
+    """
+    spread = F.coalesce(F.col(key), F.xxhash64(row_id).cast(df.schema[key].dataType))
+    other = other.withColumnRenamed(key, "_key")
+    return df.join(other, (spread == F.col("_key")) & (F.col(key) == F.col("_key")), "left").drop("_key")
+
+
 def max_id(df: DataFrame, id_col: str) -> int:
     """Largest id in the table, 0 for an empty table."""
     value = df.agg(F.max(id_col)).first()[0]

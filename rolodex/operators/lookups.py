@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 
 from rolodex.functions.text import email_normalized, email_ok, is_state_code, strip_unicode
 from rolodex.model import Directory
-from rolodex.operators.keys import rank_rows, rank_within
-from rolodex.sources.requests import parse_reads
+from rolodex.operators.keys import join_known, rank_rows, rank_within
 
 DEFAULT_LIMIT = 20
 DEFAULT_OFFSET = 0
@@ -36,7 +35,7 @@ def contacts_named(d: Directory, contacts: DataFrame | None = None) -> DataFrame
     """Contacts with the names of their company and primary department."""
     comp, dept = _names(d)
     c = d.contacts if contacts is None else contacts
-    return c.join(comp, "company_id", "left").join(dept, "department_id", "left")
+    return join_known(join_known(c, comp, "company_id", "contact_id"), dept, "department_id", "contact_id")
 
 
 def address_view(d: Directory) -> DataFrame:
@@ -110,9 +109,7 @@ def get_contacts(d: Directory, calls: DataFrame) -> tuple[DataFrame, DataFrame]:
     hit = _first_contact_by_email(d.contacts).withColumnRenamed("email", "lookup")
     named = contacts_named(d).drop("email")
     rows = (
-        valid.select("seq", "lookup")
-        .join(hit, "lookup", "left")
-        .join(named, "contact_id", "left")
+        join_known(valid.select("seq", "lookup").join(hit, "lookup", "left"), named, "contact_id", "seq")
         .select(
             "seq", F.col("contact_id").isNotNull().alias("found"),
             "contact_id", "first_name", "last_name",
@@ -128,9 +125,7 @@ def get_addresses(d: Directory, calls: DataFrame) -> tuple[DataFrame, DataFrame]
     valid, rejected = _email_calls(calls)
     hit = _first_contact_by_email(d.contacts).withColumnRenamed("email", "lookup")
     rows = (
-        valid.select("seq", "lookup")
-        .join(hit, "lookup", "left")
-        .join(address_view(d), "contact_id", "left")
+        join_known(valid.select("seq", "lookup").join(hit, "lookup", "left"), address_view(d), "contact_id", "seq")
         .select("seq", F.col("contact_id").isNotNull().alias("found"), "address", "zip", "city", "state")
     )
     return rows, rejected

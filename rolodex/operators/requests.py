@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rolodex.model import Directory, conform
-from rolodex.operators.keys import max_id
+from rolodex.operators.keys import join_known, max_id
 from rolodex.operators.validate import checked_writes
 from rolodex.runtime import remember, shared_folder
 from rolodex.sources.requests import route_of
@@ -229,10 +229,8 @@ def apply_writes(api_calls: DataFrame, d: Directory, run_ts: dt.datetime) -> Wri
 
     # Contacts: the last applied call per email sets names and links.
     last_contact = _last(contact_calls, ["email"], ["first_name", "last_name", "company", "department"])
-    linked = (
-        last_contact.join(comp_lookup.select(F.col("name").alias("company"), "company_id"), "company", "left")
-        .join(dept_lookup.select(F.col("name").alias("department"), "department_id"), "department", "left")
-    )
+    linked = join_known(last_contact, comp_lookup.select(F.col("name").alias("company"), "company_id"), "company", "email")
+    linked = join_known(linked, dept_lookup.select(F.col("name").alias("department"), "department_id"), "department", "email")
     src = linked.select("email", "first_name", "last_name", "company_id", "department_id")
     o, s = d.contacts.alias("o"), src.withColumn("_hit", F.lit(True)).alias("s")
     hit = F.col("s._hit").isNotNull()

@@ -16,12 +16,33 @@ from rolodex.runtime import cache_scope
 from rolodex.sources.requests import parse_reads
 
 DONE_MARKER = "_APPLIED"
+#: Results of write calls with one row for each key that they touched.
+CHANGES = ["companies", "departments", "states", "cities", "contacts", "addresses", "phones"]
+
+
+def apply_routes(
+    api_calls: DataFrame, start: Directory, run_dir: str, run_ts: dt.datetime, result: str, tables: list[str]
+) -> DataFrame:
+    """Apply the write calls to `start` and return `result`, a field of WriteResult, as written.
+
+    `run_dir`, a new folder, then holds the result in `result`, the new `tables`
+    in `tables`, and seq and reason of each refused call in `rejected`.
+    """
+    spark = api_calls.sparkSession
+    with cache_scope():
+        done = apply_writes(api_calls, start, run_ts)
+        for name in tables:
+            done.directory.table(name).write.parquet(os.path.join(run_dir, "tables", f"{name}.parquet"))
+        done.rejected().write.parquet(os.path.join(run_dir, "rejected"))
+        rows = getattr(done, result)
+        rows.write.parquet(os.path.join(run_dir, "result"))
+    return spark.read.schema(rows.schema).parquet(os.path.join(run_dir, "result"))
 
 
 def replay_api_writes(
     spark: SparkSession, api_calls: DataFrame, start: Directory, run_dir: str, run_ts: dt.datetime
 ) -> tuple[Directory, DataFrame]:
-    """Apply all write calls to `start`, write the eight tables and the outcomes under `run_dir`.
+    """Apply all write calls to `start`; write the eight tables, the outcomes and the changed keys under `run_dir`.
 
     The result is written once; a rerun over the same `run_dir` after a stop
     reads the finished result instead of applying the calls again.
@@ -33,6 +54,8 @@ def replay_api_writes(
         with cache_scope():
             result: WriteResult = apply_writes(api_calls, start, run_ts)
             result.outcomes.write.mode("overwrite").parquet(outcomes_dir)
+            for name in CHANGES:
+                getattr(result, name).write.mode("overwrite").parquet(os.path.join(run_dir, "changes", name))
             result.directory.write(_fresh(spark, tables_dir))
             _touch(spark, marker)
     return Directory.read(spark, _latest(spark, tables_dir)), spark.read.parquet(outcomes_dir)
@@ -68,7 +91,11 @@ def _latest(spark: SparkSession, tables_dir: str) -> str:
 
 
 def answer_api_reads(d: Directory, api_calls: DataFrame) -> tuple[DataFrame, dict[str, DataFrame]]:
-    """Status and item count of every read call, plus each listing's answer rows by route."""
+    """Status and item count of every read call, plus each listing's answer rows by route.
+
+    The lists of all states and all cities are the same for each call, so they
+    are answered once; `listing_calls` names the list that each such call gets.
+    """
     reads = parse_reads(api_calls)
     email_route = F.col("route").isin("GET /contacts/{email}", "GET /addresses/{email}", "GET /phones/{email}")
     bad_email = email_route & ~email_ok(strip_unicode("path_email"))
@@ -119,6 +146,7 @@ def answer_api_reads(d: Directory, api_calls: DataFrame) -> tuple[DataFrame, dic
         .otherwise(F.lit(0))
     )
     answers = judged.select("seq", "route", status.cast("int").alias("status"), items.cast("long").alias("items"))
+    whole_list = F.when(F.col("route") == "GET /states", "states").when(is_cities & F.col("state_param").isNull(), "cities")
     page_rows, _ = lookups.list_contacts(d, reads.filter(listing))
     rows = {
         "contacts_pages": page_rows,
@@ -128,6 +156,7 @@ def answer_api_reads(d: Directory, api_calls: DataFrame) -> tuple[DataFrame, dic
         "phones": phone_rows,
         "states": lookups.list_states(d),
         "cities": lookups.list_cities(d),
+        "listing_calls": reads.select("seq", whole_list.alias("listing")).where("listing is not null"),
     }
     return answers, rows
 

@@ -24,7 +24,7 @@ from rolodex.operators import validate
 from rolodex.operators.survivorship import survivors as choose_survivors
 from rolodex.plans import ingest as ingest_plan
 from rolodex.plans import replay as replay_plan
-from rolodex.runtime import new_folder
+from rolodex.runtime import cache_scope, new_folder
 from rolodex.sources import csv_upload, export
 from rolodex.sources import requests as request_source
 
@@ -189,10 +189,15 @@ def load_memberships(spark: SparkSession, data_dir: str) -> DataFrame:
 def first_load_directory(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole export as one batch into an empty directory, as the flat view.
 
-    A refused batch changes nothing, which leaves the directory empty.
+    The eight tables are kept in a new folder. A refused batch changes nothing,
+    which leaves the directory empty.
     """
     try:
-        return ingest_plan.first_load_directory(contact_rows(spark, data_dir), RUN_TS)[1]
+        with cache_scope():
+            loaded, _ = ingest_plan.first_load_directory(contact_rows(spark, data_dir), RUN_TS)
+            folder = new_folder(spark, "first-load")
+            loaded.write(folder)
+        return lookups.contacts_flat(Directory.read(spark, folder))
     except load_ops.LoadRefused as err:
         _log.warning("load refused: %s", err)
         return lookups.contacts_flat(Directory.empty(spark))
@@ -216,8 +221,12 @@ def ingest_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows, _ = csv_upload.csv_scan(table(spark, data_dir, "csv_lines"))
-    return rows
+    """Parsed uploads, written as staging; refused files are written beside them with line and field count."""
+    rows, refused = csv_upload.csv_scan(table(spark, data_dir, "csv_lines"))
+    folder = new_folder(spark, "csv-scan")
+    refused.write.parquet(os.path.join(folder, "refused"))
+    rows.write.parquet(os.path.join(folder, "staging"))
+    return spark.read.schema(rows.schema).parquet(os.path.join(folder, "staging"))
 
 
 def json_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -355,29 +364,35 @@ def _reads(spark: SparkSession, data_dir: str) -> DataFrame:
     return request_source.parse_reads(api_calls(spark, data_dir))
 
 
+def _answered(spark: SparkSession, label: str, rows: DataFrame, rejected: DataFrame) -> DataFrame:
+    """The answer rows; seq and reason of each refused call are written to a new folder."""
+    rejected.write.parquet(os.path.join(new_folder(spark, label), "rejected"))
+    return rows
+
+
 def list_cities_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     calls = _reads(spark, data_dir).filter((F.col("path") == "/cities") & F.col("state_param").isNotNull())
-    return lookups.list_cities_by_state(snapshot(spark, data_dir), calls)[0]
+    return _answered(spark, "list-cities-by-state", *lookups.list_cities_by_state(snapshot(spark, data_dir), calls))
 
 
 def list_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
     calls = _reads(spark, data_dir).filter(F.col("route") == "GET /contacts")
-    return lookups.list_contacts(snapshot(spark, data_dir), calls)[0]
+    return _answered(spark, "list-contacts", *lookups.list_contacts(snapshot(spark, data_dir), calls))
 
 
 def get_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
     calls = _reads(spark, data_dir).filter(F.col("route") == "GET /contacts/{email}")
-    return lookups.get_contacts(snapshot(spark, data_dir), calls)[0]
+    return _answered(spark, "get-contacts", *lookups.get_contacts(snapshot(spark, data_dir), calls))
 
 
 def get_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     calls = _reads(spark, data_dir).filter(F.col("route") == "GET /addresses/{email}")
-    return lookups.get_addresses(snapshot(spark, data_dir), calls)[0]
+    return _answered(spark, "get-addresses", *lookups.get_addresses(snapshot(spark, data_dir), calls))
 
 
 def list_phones(spark: SparkSession, data_dir: str) -> DataFrame:
     calls = _reads(spark, data_dir).filter(F.col("route") == "GET /phones/{email}")
-    return lookups.list_phones(snapshot(spark, data_dir), calls)[0]
+    return _answered(spark, "list-phones", *lookups.list_phones(snapshot(spark, data_dir), calls))
 
 
 def answer_api_reads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -396,46 +411,48 @@ def replay_api_writes(spark: SparkSession, data_dir: str) -> DataFrame:
     return outcomes
 
 
-def _writes(spark: SparkSession, data_dir: str, *routes: str) -> request_ops.WriteResult:
+def _writes(spark: SparkSession, data_dir: str, result: str, tables: list[str], *routes: str) -> DataFrame:
+    """Apply the calls of some routes; new tables and rejected calls go to a new folder beside the result."""
     calls = request_ops.route_calls(api_calls(spark, data_dir), *routes)
-    return request_ops.apply_writes(calls, snapshot(spark, data_dir), RUN_TS)
+    folder = new_folder(spark, result.replace("_", "-"))
+    return replay_plan.apply_routes(calls, snapshot(spark, data_dir), folder, RUN_TS, result, tables)
 
 
 def upsert_companies(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _writes(spark, data_dir, "POST /companies").companies
+    return _writes(spark, data_dir, "companies", ["companies"], "POST /companies")
 
 
 def upsert_departments(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _writes(spark, data_dir, "POST /departments").departments
+    return _writes(spark, data_dir, "departments", ["departments"], "POST /departments")
 
 
 def upsert_states(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _writes(spark, data_dir, "POST /states").states
+    return _writes(spark, data_dir, "states", ["states"], "POST /states")
 
 
 def resolve_states(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _writes(spark, data_dir, "POST /cities").state_resolution
+    return _writes(spark, data_dir, "state_resolution", [], "POST /cities")
 
 
 def upsert_cities(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _writes(spark, data_dir, "POST /cities").cities
+    return _writes(spark, data_dir, "cities", ["cities"], "POST /cities")
 
 
 def upsert_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _writes(spark, data_dir, "POST /contacts").contacts
+    return _writes(spark, data_dir, "contacts", ["contacts", "companies", "departments"], "POST /contacts")
 
 
 def update_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _writes(spark, data_dir, "PUT /contacts/{email}").contacts
+    return _writes(spark, data_dir, "contacts", ["contacts", "companies", "departments"], "PUT /contacts/{email}")
 
 
 def resolve_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _writes(spark, data_dir, "POST /addresses", "POST /phones").contact_resolution
+    return _writes(spark, data_dir, "contact_resolution", [], "POST /addresses", "POST /phones")
 
 
 def upsert_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _writes(spark, data_dir, "POST /addresses").addresses
+    return _writes(spark, data_dir, "addresses", ["addresses", "cities"], "POST /addresses")
 
 
 def upsert_phones(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _writes(spark, data_dir, "POST /phones").phones
+    return _writes(spark, data_dir, "phones", ["phones"], "POST /phones")
