@@ -79,35 +79,25 @@ def numbered_within(df: DataFrame, group: str, key: Column, number: str) -> Data
 def components(links: DataFrame) -> DataFrame:
     """Connected components of undirected `links` (a, b): each linked node with the smallest one it reaches.
 
-    Alternates two rewirings until nothing changes: every node hands its larger
-    neighbours to its smallest one, then its smaller neighbours. Each needs one
-    aggregation and one join, so no node's neighbours are ever gathered, and the
-    number of passes grows with the logarithm of the longest chain.
+    Edges point from the larger node to the smaller. Until every node points to
+    one node that points nowhere, each pass rewires all edges twice: to the
+    smallest neighbour of their smaller end, then to that of their larger end.
+    Both are aggregations and joins, so no node's neighbours are ever gathered,
+    and the number of passes grows with the logarithm of the longest chain.
     """
     edges = stored(_down(links.select("a", "b")), "links")
-    state = _fingerprint(edges)
     while True:
-        both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        smallest = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
-        large = _down(both.join(smallest, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")))
-        lowest = large.groupBy("a").agg(F.min("b").alias("m"))
-        small = large.join(lowest, "a")
-        edges = stored(
-            _down(small.select(F.col("b").alias("a"), F.col("m").alias("b")).unionByName(lowest.select("a", F.col("m").alias("b")))),
-            "links",
-        )
-        now = _fingerprint(edges)
-        if now == state:
-            break
-        state = now
-    nodes = edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
-    return nodes.unionByName(edges.select(F.col("b").alias("node"), F.col("b").alias("component"))).distinct()
+        reached = edges.select(F.col("a").alias("node"), "b").unionByName(edges.select(F.col("b").alias("node"), "b"))
+        nodes = stored(reached.groupBy("node").agg(F.min("b").alias("component"), F.max("b").alias("highest")), "components")
+        if nodes.where("component < highest").isEmpty():
+            return nodes.select("node", "component")
+        lowest = nodes.select(F.col("node").alias("b"), F.col("component").alias("m"))
+        large = edges.join(lowest, "b").select("a", F.col("m").alias("b"))
+        least = large.groupBy("a").agg(F.min("b").alias("m"))
+        small = large.join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
+        edges = stored(_down(small.unionByName(least.select("a", F.col("m").alias("b")))), "links")
 
 
 def _down(edges: DataFrame) -> DataFrame:
     """Distinct edges that point from the larger node to the smaller."""
     return edges.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-
-
-def _fingerprint(edges: DataFrame) -> tuple:
-    return tuple(edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
