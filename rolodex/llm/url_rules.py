@@ -15,6 +15,8 @@ from rolodex.runtime import stored
 FIXED_RULES = (("block", "net", "/"), ("allow", "example.net", "/en/"), ("block", "example.com", "/de/"), ("allow", "org", "/fr/"))
 #: Least share of labelled pages that a rule must hold for, and of these that must be bad.
 SUPPORT, CONFIDENCE = 0.005, 0.5
+#: Paths that name a page's document: its language, then its number.
+DOCUMENT_PATH = r"^/[^/]+/([0-9]+)(?:/|\.html)?$"
 _BAD = "label=bad"
 
 
@@ -65,15 +67,15 @@ def mined_rules(labelled: DataFrame, support: float = SUPPORT, confidence: float
     return rules.join(wider.select(F.col("whole").alias("rule")), "rule", "left_anti")
 
 
-def judged_urls(pages: DataFrame, labelled: DataFrame) -> DataFrame:
-    """(page_id, host, path, rule, verdict) for each page; `labelled` has (page_id, bad).
+def judged_urls(pages: DataFrame, labelled: DataFrame, key: str = "page_id") -> DataFrame:
+    """(page_id, host, path, rule, verdict) for each page; `labelled` has (key, bad), where `key` is a column of `pages`.
 
     Of the fixed rules that fit, the longest decides and is named in `rule`.
     Other pages are blocked if a mined rule matches and allowed otherwise. Null
     URLs have no host, path or tokens and are allowed.
     """
-    split = with_tokens(with_url_parts(pages.select("page_id", "url")))
-    rules = mined_rules(split.join(labelled, "page_id").select("tokens", "bad"))
+    split = with_tokens(with_url_parts(pages.select(*dict.fromkeys(["page_id", "url", key]))))
+    rules = mined_rules(split.join(labelled, key).select("tokens", "bad"))
     blocked = matched(split.where("page_id is not null"), "page_id", rules).select("page_id").distinct().withColumn("verdict", F.lit("block"))
     fitting = [
         F.when(((F.col("host") == host) | F.col("host").endswith("." + host)) & F.col("path").startswith(path), F.struct(F.lit(host + path).alias("rule"), F.lit(verdict).alias("verdict")))
@@ -86,7 +88,12 @@ def judged_urls(pages: DataFrame, labelled: DataFrame) -> DataFrame:
 
 
 def judged_pages(spark: SparkSession, folder: str) -> DataFrame:
-    """Verdicts for the `pages` table. A page is bad where `labels` calls the document of its id toxic or of low quality."""
-    labels = read_table(spark, folder, "labels")
+    """Verdicts for the `pages` table. A page is bad where `labels` calls its document toxic or of low quality.
+
+    The document is the one whose number is in the URL's path; a page without
+    such a number has no label.
+    """
+    pages, labels = read_table(spark, folder, "pages"), read_table(spark, folder, "labels")
+    number = F.regexp_extract("path", DOCUMENT_PATH, 1).try_cast("long")
     bad = (F.coalesce("toxic", F.lit(0)) == 1) | (F.coalesce("quality", F.lit(1)) == 0)
-    return judged_urls(read_table(spark, folder, "pages"), labels.select(F.col("doc_id").alias("page_id"), bad.alias("bad")))
+    return judged_urls(with_url_parts(pages).withColumn("doc_id", number), labels.select("doc_id", bad.alias("bad")), "doc_id")

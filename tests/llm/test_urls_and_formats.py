@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from rolodex.llm.preferences import preference_pairs
 from rolodex.llm.token_rollups import KEYS, TokenRollup
-from rolodex.llm.url_rules import judged_urls
+from rolodex.llm.url_rules import judged_pages, judged_urls
 from rolodex.runtime import new_folder
 
 
@@ -24,6 +24,18 @@ def test_url_verdicts(spark):
     ]
 
 
+def test_pages_take_the_label_of_the_document_in_their_path(spark):
+    # Invented URLs and labels: documents 1000 and up are bad on pill hosts, those numbered like the pages are all bad.
+    folder, ends = new_folder(spark, "pages"), ["", "/", ".html", "?page=2", "#top"]
+    urls = [f"https://{'pills' if i % 4 == 0 else 'news'}.h{i % 9}.test/en/{1000 + i}{ends[i % 5]}" for i in range(400)]
+    urls += ["https://pills.new.test/about", "https://news.new.test/about", "https://news.new.test/en/" + "9" * 30]
+    spark.createDataFrame(list(enumerate(urls)), "page_id long, url string").write.parquet(f"{folder}/pages.parquet")
+    labels = [(i, 0, 0) for i in range(400)] + [(1000 + i, int(i % 4 > 0), 0) for i in range(400)]
+    spark.createDataFrame(labels, "doc_id long, quality int, toxic int").write.parquet(f"{folder}/labels.parquet")
+    got = {r["page_id"]: r["verdict"] for r in judged_pages(spark, folder).collect()}
+    assert got == {i: "block" if "pills" in url else "allow" for i, url in enumerate(urls)}
+
+
 def test_preference_pairs(spark):
     # Invented chat turns.
     rows = [
