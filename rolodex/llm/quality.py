@@ -105,16 +105,18 @@ def _consistency(core: float) -> float:
     return core / (1 - math.exp(-x / 2) * (1 + x / 2 + x * x / 8))
 
 
-def outlier_distances(stats: DataFrame) -> DataFrame:
+def outlier_distances(stats: DataFrame, members: DataFrame) -> DataFrame:
     """Add `distance`: how far a document is from its group, by minimum covariance determinant.
 
-    `stats` needs x0 to x3 and `group`. From medians and quartiles, each step keeps
-    the CORE nearest documents of every group and estimates mean and covariance
-    from them alone, which never raises the determinant. Documents are summed by
-    fine bands of distance, so a step is one aggregation, whatever a group's size.
+    `stats` needs x0 to x3 and `group`, the group that a document is judged with.
+    `members` (group, x0 to x3) has all documents of each group, also those that are
+    judged with another. From medians and quartiles, each step keeps the CORE nearest
+    members of every group and estimates mean and covariance from them alone, which
+    never raises the determinant. Members are summed by fine bands of distance, so a
+    step is one aggregation, whatever a group's size.
     """
     axes = [f"x{i}" for i in range(_AXES)]
-    quartiles = stats.groupBy("group").agg(*[F.percentile_approx(x, [0.25, 0.5, 0.75], 1000).alias(x) for x in axes])
+    quartiles = members.groupBy("group").agg(*[F.percentile_approx(x, [0.25, 0.5, 0.75], 1000).alias(x) for x in axes])
     spread = [F.greatest((F.col(x)[2] - F.col(x)[0]) / 1.35, F.lit(low)) for x, low in zip(axes, LEAST_SPREAD)]
     estimate = quartiles.select(
         "group", *[F.col(x)[1].alias(f"m{i}") for i, x in enumerate(axes)],
@@ -125,7 +127,7 @@ def outlier_distances(stats: DataFrame) -> DataFrame:
     nearer = Window.partitionBy("group").orderBy("band").rowsBetween(Window.unboundedPreceding, -1)
     for _ in range(STEPS):
         band = F.floor(F.log2(1 + _distance()) * 32)
-        bands = stats.join(stored(estimate, "estimates"), "group").withColumn("band", band).groupBy("group", "band").agg(F.count(F.lit(1)).alias("n"), *sums)
+        bands = members.join(stored(estimate, "estimates"), "group").withColumn("band", band).groupBy("group", "band").agg(F.count(F.lit(1)).alias("n"), *sums)
         inner = bands.withColumn("before", F.coalesce(F.sum("n").over(nearer), F.lit(0)))
         inner = inner.withColumn("all", F.sum("n").over(Window.partitionBy("group"))).where(F.col("before") < CORE * F.col("all"))
         names = [c for c in bands.columns if c not in ("group", "band")]
@@ -139,7 +141,8 @@ def judged(docs: DataFrame) -> DataFrame:
     A document is kept if it has at least LEAST_WORDS words, at most
     MOST_REPEATED % of them in repeated windows, and is no outlier among the
     others of its language and source (null is a value of its own) that pass.
-    `distance` is null for those that fail.
+    Where these are fewer than LEAST_GROUP, it is judged among all of its language
+    that pass, or among all documents that do. `distance` is null for those that fail.
     """
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words"))
     stats = stored(text_statistics(docs).withColumn("base_failed", failed), "statistics")
@@ -147,11 +150,15 @@ def judged(docs: DataFrame) -> DataFrame:
     sizes = passed.groupBy("lang", "source").agg(F.count(F.lit(1)).alias("n"))
     sizes = sizes.withColumn("of_lang", F.sum("n").over(Window.partitionBy("lang")))
     own, wider = F.to_json(F.struct("lang", "source")), F.to_json(F.struct("lang"))
-    group = F.when(F.col("n") >= LEAST_GROUP, F.concat(F.lit("source "), own)).when(F.col("of_lang") >= LEAST_GROUP, F.concat(F.lit("language "), wider))
-    groups = sizes.select(F.col("lang").alias("l"), F.col("source").alias("s"), F.coalesce(group, F.lit("all")).alias("group"))
+    levels = F.array(F.concat(F.lit("source "), own), F.concat(F.lit("language "), wider), F.lit("all"))
+    level = F.when(F.col("n") >= LEAST_GROUP, 0).when(F.col("of_lang") >= LEAST_GROUP, 1).otherwise(2)
+    groups = stored(sizes.select(F.col("lang").alias("l"), F.col("source").alias("s"), levels.alias("levels"), F.get(levels, level).alias("group")), "groups")
     vectors = passed.join(groups, F.col("lang").eqNullSafe(F.col("l")) & F.col("source").eqNullSafe(F.col("s"))).drop("l", "s")
     vectors = stored(vectors.select("*", *[x.alias(f"x{i}") for i, x in enumerate(_vector())]), "vectors")
-    distances = outlier_distances(vectors).select(*stats.columns, "distance")
+    # A document counts in its source, its language and the whole, as far as any document is judged with these.
+    members = vectors.select(F.explode("levels").alias("group"), *[f"x{i}" for i in range(_AXES)])
+    members = members.join(groups.select("group").distinct(), "group", "left_semi")
+    distances = outlier_distances(vectors, members).select(*stats.columns, "distance")
     rest = stats.where("base_failed").withColumn("distance", F.lit(None).cast("double"))
     return distances.unionByName(rest).withColumn("kept", ~F.col("base_failed") & (F.col("distance") <= CUTOFF))
 

@@ -38,6 +38,16 @@ def test_symbol_junk_is_an_outlier(spark):
     assert [i for i, kept in got.items() if not kept] == list(range(len(clean), len(clean) + 5))
 
 
+def test_small_sources_are_judged_with_their_whole_language(spark):
+    clean = [text for text in texts(440) if text and len(text.split()) >= 30 and "\n" not in text]
+    junk = [" ".join(word + "###" for word in text.split()) for text in clean[:31]]  # deliberately corrupted for the test
+    # The small source is all junk, and so is the only document of another language.
+    rows = [(i, text, "en", "large") for i, text in enumerate(clean)] + [(1000 + i, text, "en", "small") for i, text in enumerate(junk[:30])]
+    docs = spark.createDataFrame([*rows, (2000, junk[30], "de", "large")], "doc_id long, text string, lang string, source string")
+    got = {r["doc_id"]: r["kept"] for r in quality.judged(docs).where("not base_failed").collect()}
+    assert len(got) == len(clean) + 31 and all(kept == (i < 1000) for i, kept in got.items())
+
+
 def test_targets_share_what_full_sources_leave(spark):
     sizes = spark.createDataFrame([("a", 10), ("b", 100), ("c", 1000), (None, 50), ("d", 0)], "source string, source_size long")
     got = {r["source"]: r["target"] for r in mixing.source_targets(sizes, (3, 1, 2), 1.5, 2.0).collect()}
