@@ -69,3 +69,10 @@ def word_hashes(texts: pa.Array, lower: bool = False) -> tuple[np.ndarray, np.nd
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(((_LOWER[data] if lower else data).astype(np.uint64) + np.uint64(1)) * up[: len(data)], out=sums[1:])
     return mix((sums[last] - sums[first]) * down[first]), np.searchsorted(first, ends)
+
+
+def range_hashes(hashes: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """Hash of the words from each place in `low` to that in `high`, which depends on their order."""
+    up, down = _powers(len(hashes), _TABLES)
+    sums = np.append(np.uint64(0), np.cumsum(hashes * up[: len(hashes)]))
+    return mix((sums[high] - sums[low]) * down[low] + (high - low).astype(np.uint64))

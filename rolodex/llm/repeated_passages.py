@@ -18,7 +18,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rolodex.llm.hashing import mix, text_slices, word_hashes
+from rolodex.llm.hashing import mix, range_hashes, text_slices, word_hashes
 from rolodex.llm.tables import WORD_PATTERN, map_batches, read_table
 from rolodex.runtime import stored
 
@@ -57,12 +57,7 @@ def _sampled(window: int):
                         continue
                     kmers, smallest = _nodes(own, window)
                     at = np.unique(smallest)
-                    # Words weighted by their place in the edge give its hash from running sums.
-                    sums = np.append(np.uint64(0), np.cumsum(mix(own) * (np.uint64(2) * np.arange(len(own), dtype=np.uint64) + np.uint64(1))))
-                    plain = np.append(np.uint64(0), np.cumsum(mix(own)))
-                    low, high = at[:-1], at[1:] + NODE
-                    shifted = sums[high] - sums[low] - np.uint64(2) * low.astype(np.uint64) * (plain[high] - plain[low])
-                    edge = (mix(shifted + (high - low).astype(np.uint64)) >> np.uint64(2)).astype(np.int64) + 1
+                    edge = (range_hashes(own, at[:-1], at[1:] + NODE) >> np.uint64(2)).astype(np.int64) + 1
                     for column, values in zip(found, (kmers[at].view(np.int64), np.append(0, edge), np.append(edge, 0), np.full(len(at), ids[start + i]), at)):
                         column.append(values)
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in found], ["node", "before", "after", "doc_id", "at"])

@@ -69,17 +69,29 @@ def test_many_unlike_variants_of_one_text(spark):
     _assert_near_groups(spark, rows, 5)
 
 
-def test_repeated_passages(spark):
-    rows = texts()
+def _assert_repeats_removed(spark, rows):
     words = [WORD.findall(text or "") for text in rows]
     found = collections.Counter(tuple(w[i : i + 35]) for w in words for i in range(len(w) - 34))
-    got = _rows(repeated_passages.without_repeats(documents(spark), 35))
+    got = _rows(repeated_passages.without_repeats(documents(spark, rows), 35))
     for doc, w in enumerate(words):
         gone = {k for i in range(len(w) - 34) if found[tuple(w[i : i + 35])] > 1 for k in range(i, i + 35)}
         left = " ".join(word for i, word in enumerate(w) if i not in gone)
         assert (got[doc]["n_words"], got[doc]["n_removed"], got[doc]["kept_text"]) == (len(w), len(gone), left)
 
 
+def test_repeated_passages(spark):
+    _assert_repeats_removed(spark, texts())
+
+
+def test_passages_that_differ_in_the_order_of_words(spark):
+    draw = random.Random(4)
+    rows = []
+    for i in range(60):
+        head, tail = ([f"w{draw.randrange(10**6)}" for _ in range(60)] for _ in range(2))
+        rows += [" ".join([*head, *ratings, *tail]) for ratings in ("5445", "4554")]
+    _assert_repeats_removed(spark, rows)
+
+
 def test_empty_tables(spark):
     empty = documents(spark, [])
     assert exact_duplicates.exact_duplicates(empty).count() == 0
