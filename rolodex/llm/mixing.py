@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rolodex.llm.tables import WORD_PATTERN, read_table
+from rolodex.llm.tables import WORD_PATTERN, read_table, with_row_key
 from rolodex.runtime import stored
 
 #: Ranges of the random key in each source; a running sum works on one range at a time.
@@ -71,11 +71,14 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     """The documents of the mixture, each as often as it is taken, with the columns of `docs`.
 
     Documents stay whole: the one in which a source's budget ends is in if at
-    least half of its words are. doc_id must be unique.
+    least half of its words are. Rows with a null or repeated doc_id are
+    documents of their own.
     """
-    times = mixture(docs, **options).where("taken > 0").select(F.col("doc_id"), F.round(F.col("taken") / F.col("size")).cast("int").alias("_times"))
+    keyed = with_row_key(docs, "_row")
+    times = mixture(keyed.withColumn("doc_id", F.col("_row")), **options).where("taken > 0")
+    times = times.select(F.col("doc_id").alias("_row"), F.round(F.col("taken") / F.col("size")).cast("int").alias("_times"))
     copies = F.explode(F.sequence(F.lit(1), "_times"))
-    return docs.join(times.where("_times > 0"), "doc_id").withColumn("_copy", copies).select(docs.columns)
+    return keyed.join(times.where("_times > 0"), "_row").withColumn("_copy", copies).select(docs.columns)
 
 
 def document_mixture(spark: SparkSession, folder: str) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rolodex.llm.hashing import mix, range_hashes, text_slices, word_hashes
-from rolodex.llm.tables import WORD_PATTERN, map_batches, read_table
+from rolodex.llm.tables import WORD_PATTERN, map_batches, read_table, with_row_key
 from rolodex.runtime import stored
 
 #: Words in a node.
@@ -146,10 +146,12 @@ def without_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
     Returns (doc_id, n_words, n_removed, kept_text) for each row, with the words
     left joined by single spaces. All copies go, in the same document too, and
     windows are judged on the texts as they come. Null and empty texts have no
-    words. doc_id must be unique and not null.
+    words. Rows with a null or repeated doc_id are documents of their own.
     """
-    spans = repeated_spans(docs, window).groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
-    joined = docs.select(F.col("doc_id").cast("long"), "text").join(spans, "doc_id", "left")
+    keyed = with_row_key(docs.select(F.col("doc_id").cast("long"), "text"), "row")
+    spans = repeated_spans(keyed.select(F.col("row").alias("doc_id"), "text"), window)
+    spans = spans.groupBy(F.col("doc_id").alias("row")).agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    joined = keyed.join(spans, "row", "left").select("doc_id", "text", "spans")
     return map_batches(joined, _stripped, "doc_id long, n_words long, n_removed long, kept_text string")
 
 

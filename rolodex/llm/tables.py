@@ -30,6 +30,20 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def with_row_key(docs: DataFrame, name: str) -> DataFrame:
+    """Add `name`: a number for each row that no other row has, in the order of doc_id, null first.
+
+    Unique doc_ids are the numbers themselves. If any repeats or is null, all rows
+    are numbered and stored, so that every reader sees the same numbers.
+    """
+    keyed = docs.withColumn(name, F.col("doc_id").cast("long"))
+    if keyed.groupBy(name).agg(F.count(F.lit(1)).alias("_n")).where(F.col(name).isNull() | (F.col("_n") > 1)).isEmpty():
+        return keyed
+    # The first number splits rows of one doc_id over several ranges.
+    spread = docs.withColumn(name, F.monotonically_increasing_id()).repartitionByRange(shuffle_partitions(docs.sparkSession), "doc_id", name)
+    return stored(spread.sortWithinPartitions("doc_id", name).withColumn(name, F.monotonically_increasing_id()), "rows")
+
+
 def running_start(df: DataFrame, order: list[str], value: str, start: str) -> DataFrame:
     """Add `start`: the sum of `value` over all rows before this one in `order`.
 
