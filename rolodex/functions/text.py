@@ -54,7 +54,8 @@ def has_text(c: str | Column) -> Column:
 
 def strip_unicode(c: str | Column) -> Column:
     """Remove Unicode white space at both ends, as request validation does."""
-    return F.regexp_replace(col_(c), F.lit(f"^{UNICODE_SPACE}+|{UNICODE_SPACE}+\\z"), F.lit(""))
+    # A run of spaces inside the text is tried once, from its start, not from each of its spaces.
+    return F.regexp_replace(col_(c), F.lit(f"^{UNICODE_SPACE}+|(?<!{UNICODE_SPACE}){UNICODE_SPACE}++\\z"), F.lit(""))
 
 
 def is_clean_state(c: str | Column) -> Column:
@@ -72,12 +73,8 @@ def email_ok(c: str | Column) -> Column:
     c = col_(c)
     local = F.substring_index(c, "@", 1)
     tld = F.lower(F.substring_index(c, ".", -1))
-    ok = (
-        c.rlike(EMAIL_RE)
-        & (F.length(local) <= MAX_LOCAL_LENGTH)
-        & (F.length(c) <= MAX_EMAIL_LENGTH)
-        & ~tld.isin(*RESERVED_TLDS)
-    )
+    # The pattern recurses for each label, so it must never see a long text.
+    ok = F.when(F.length(c) <= MAX_EMAIL_LENGTH, c.rlike(EMAIL_RE) & (F.length(local) <= MAX_LOCAL_LENGTH) & ~tld.isin(*RESERVED_TLDS))
     return F.coalesce(ok, F.lit(False))
 
 
@@ -101,9 +98,9 @@ def query_decode(c: str | Column) -> Column:
 
 
 def query_param(query: str | Column, name: str) -> Column:
-    """First value of a query-string parameter, URL-decoded; NULL if absent."""
+    """First value of a query-string parameter, name and value URL-decoded; NULL if absent."""
     pairs = F.split(F.coalesce(col_(query), F.lit("")), "&")
-    hits = F.filter(pairs, lambda p: F.split_part(p, F.lit("="), F.lit(1)) == F.lit(name))
+    hits = F.filter(pairs, lambda p: query_decode(F.split_part(p, F.lit("="), F.lit(1))) == F.lit(name))
     first = F.get(hits, 0)
     value = F.when(F.instr(first, "=") > 0, F.substring(first, F.instr(first, "=") + 1, 1 << 30)).otherwise(F.lit(""))
     return F.when(first.isNotNull(), query_decode(value))

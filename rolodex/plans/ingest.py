@@ -153,7 +153,7 @@ def staging_loads(contact_rows: DataFrame, by_load_dir: str) -> list[tuple[str,
         contact_rows.groupBy("load_id").agg(F.min("received_at").alias("received_at"))
         .orderBy("received_at", "load_id").collect()
     )
-    staged = spark.read.parquet(by_load_dir)
+    staged = spark.read.schema(contact_rows.schema).parquet(by_load_dir)  # there is no file if the export is empty
     out = []
     for row in loads:
         rows = staged.filter(F.col("load_id") == row["load_id"])

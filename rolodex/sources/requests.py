@@ -64,7 +64,7 @@ def with_routes(api_calls: DataFrame) -> DataFrame:
 def _object_body(body: Column) -> Column:
     """The body as a VARIANT object if it is exactly one complete JSON object, else NULL.
 
-    The body is parsed as the first element of an array whose second and last
+    Of a key that repeats, the last value counts. The body is parsed as the first element of an array whose second and last
     is the body's own hash, so whatever follows the object moves or loses it.
     """
     arr = F.try_parse_json(F.concat(F.lit("["), body, F.lit(',"'), F.md5(body), F.lit('"]')))
@@ -83,6 +83,8 @@ def parse_writes(api_calls: DataFrame) -> DataFrame:
     object). A field holds the string as sent, NULL when absent, null, not a
     string, or not in the route's schema. target_email: decoded PUT path email.
     """
+    # Without this setting Spark refuses objects in which a key repeats.
+    api_calls.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     writes = with_routes(api_calls.filter(F.col("method").isin("POST", "PUT")))
     v = _object_body(F.col("body"))
     writes = writes.withColumn("_v", v)

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-from rolodex.model import Directory
+from pyspark.sql import functions as F
+
+from rolodex.functions.text import email_ok, query_param, strip_unicode
+from rolodex.model import STAGING_COLUMNS, Directory
 from rolodex.operators.lookups import parse_page
 from rolodex.operators.removals import delete_cascade, delete_set_null
-from rolodex.plans.ingest import apply_batches, ingest_csv_files
+from rolodex.plans.ingest import apply_batches, ingest_csv_files, ingest_staging_loads
 from rolodex.runtime import new_folder
 from rolodex.sources.requests import parse_writes
 from tests.test_removals import TS, _directory
@@ -62,3 +65,29 @@ def test_ingest_resumes_after_a_stop_during_a_write(spark, monkeypatch):
     for _ in range(2):
         state, _ = apply_batches(spark, Directory.empty(spark), batches, run)
         assert [r["email"] for r in state.contacts.collect()] == ["ann@example.com"]
+
+
+def test_long_values_are_judged(spark):
+    """Emails of any length, and a text with a long run of spaces inside."""
+    rows = [("a" * n + ".b" * n + "@" + "x." * n + "com",) for n in (1, 10, 10_000, 1_000_000)] + [("a" + " " * 200_000 + "b ",)]
+    got = spark.createDataFrame(rows, "e string").select(email_ok("e").alias("ok"), F.length(strip_unicode("e")).alias("n")).collect()
+    assert [r["ok"] for r in got] == [True, True, False, False, False]
+    assert got[-1]["n"] == 200_002
+
+
+def test_last_value_of_a_repeated_key_counts(spark):
+    rows = [(1, TS, "POST", "/companies", None, '{"name":"a","x":1,"x":2,"name":"b"}')]
+    calls = spark.createDataFrame(rows, "seq long, received_at timestamp, method string, path string, query string, body string")
+    assert [(r["object"], r["name"]) for r in parse_writes(calls).collect()] == [(True, "b")]
+
+
+def test_names_of_query_parameters_are_decoded(spark):
+    df = spark.createDataFrame([("a=1&lim%69t=5",), ("limit=%37&limit=8",), ("limi%t=5",), ("limit",), (None,)], "q string")
+    assert [r[0] for r in df.select(query_param("q", "limit")).collect()] == ["5", "7", None, "", None]
+
+
+def test_empty_export_leaves_the_directory_as_it_was(spark):
+    columns = "load_id long, line_no long, received_at timestamp, " + ", ".join(f"{c} string" for c in STAGING_COLUMNS)
+    d = _directory(spark)
+    state, reports = ingest_staging_loads(spark, spark.createDataFrame([], columns), d, new_folder(spark, "run"))
+    assert reports == [] and state.contacts.count() == d.contacts.count()
