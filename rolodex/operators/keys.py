@@ -9,6 +9,8 @@ and shifted by the sizes of the partitions before them.
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -80,3 +82,35 @@ def rank_within(df: DataFrame, group: list[str], order: list[str | Column], rank
         .withColumn(rank_col, (F.col("_grank") - F.col("_gfirst") + 1).cast("int"))
         .drop("_grank", "_gfirst")
     )
+
+
+def running_totals(df: DataFrame, group: list[str], order: str, value: str, total: str) -> DataFrame:
+    """Add `total`: the sum of `value` over the rows of the same group up to this one in `order`.
+
+    The rows are range-partitioned by group and order and stored, and each
+    partition adds up its own. Only groups that lie in several partitions, fewer
+    than there are partitions, need the sums of earlier ones, so one group may
+    hold most rows. The group columns must not be NULL.
+    """
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = stored(df.repartitionByRange(parts, *group, order).withColumn("_pid", F.spark_partition_id()), "ranges")
+    sums = ranged.groupBy("_pid", *group).agg(F.sum(value).alias("_sum"))
+    earlier = F.sum("_sum").over(Window.partitionBy(*group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1))
+    carried = sums.withColumn("_carried", earlier).where(F.col("_carried").isNotNull()).drop("_sum")
+    inside = Window.partitionBy("_pid", *group).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (
+        ranged.withColumn(total, F.sum(value).over(inside))
+        .join(F.broadcast(carried), ["_pid", *group], "left")
+        .withColumn(total, F.col(total) + F.coalesce("_carried", F.lit(0)))
+        .drop("_pid", "_carried")
+    )
+
+
+def highest_ids(tables: dict[str, DataFrame], id_columns: list[str]) -> dict[str, int]:
+    """The largest value of each id column in any table that has it, references without a row included; 0 if there is none."""
+    found = [
+        t.agg(F.max(c).alias("id")).select(F.lit(c).alias("column"), "id")
+        for t in tables.values() for c in id_columns if c in t.columns
+    ]
+    rows = functools.reduce(DataFrame.unionByName, found).groupBy("column").agg(F.max("id").alias("id")).collect()
+    return {r["column"]: r["id"] or 0 for r in rows}

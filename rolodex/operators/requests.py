@@ -10,8 +10,8 @@ per-key first-seq tables, and the last valid call per key wins through
 key is pre-aggregated map-side.
 
 New ids are larger than every existing id and follow the seq of the call that
-first created the key (the largest existing id plus that seq), which is also
-the order a call-by-call run would use.
+first created the key (the largest id in any table plus that seq), which is
+also the order a call-by-call run would use.
 """
 
 from __future__ import annotations
@@ -22,8 +22,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rolodex.model import Directory, conform
-from rolodex.operators.keys import join_known, max_id
+from rolodex.model import ID_COLUMNS, Directory, conform
+from rolodex.operators.keys import highest_ids, join_known
 from rolodex.operators.validate import checked_writes
 from rolodex.runtime import remember, shared_folder
 from rolodex.sources.requests import route_of
@@ -46,6 +46,10 @@ class WriteResult:
     phones: DataFrame
     state_resolution: DataFrame
     contact_resolution: DataFrame
+    #: Phones that no table held before: contact_id, kind, and the first call that named them.
+    new_phones: DataFrame
+    #: Largest id before the first call, by id column. A new id is this plus the seq of the call that made it.
+    last_ids: dict[str, int]
 
     def rejected(self) -> DataFrame:
         return self.outcomes.filter(F.col("outcome") == "rejected").select("seq", "reason")
@@ -65,11 +69,11 @@ def _new_after(first_seen: DataFrame, key: list[str], existing_keys: DataFrame,
     return new.withColumn(id_col, (F.lit(base) + F.col("first_seq")).cast("long"))
 
 
-def _get_or_create(names: DataFrame, table: DataFrame, id_col: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+def _get_or_create(names: DataFrame, table: DataFrame, id_col: str, base: int) -> tuple[DataFrame, DataFrame, DataFrame]:
     """names(name, seq) -> (lookup(name, id, created), new table, new rows)."""
     first = names.groupBy("name").agg(F.min("seq").alias("first_seq"))
     existing = table.filter(F.col("name").isNotNull()).groupBy("name").agg(F.min(id_col).alias(id_col))
-    new = _new_after(first, ["name"], existing.select("name"), id_col, max_id(table, id_col))
+    new = _new_after(first, ["name"], existing.select("name"), id_col, base)
     lookup = (
         existing.withColumn("created", F.lit(False))
         .unionByName(new.select("name", id_col, F.lit(True).alias("created")))
@@ -99,6 +103,7 @@ def _upsert_rows(old: DataFrame, src: DataFrame, key: list[str], values: list[st
 def apply_writes(api_calls: DataFrame, d: Directory, run_ts: dt.datetime) -> WriteResult:
     """Apply every write call of `api_calls` to `d` as if one at a time in seq order."""
     ts = F.lit(run_ts).cast("timestamp")
+    last_ids = highest_ids(d.tables(), list(ID_COLUMNS.values()))
     # Checkpointed: the verdict expressions are large, and every later plan
     # would otherwise carry (and re-analyse) them.
     shared_folder(api_calls.sparkSession)
@@ -113,7 +118,7 @@ def apply_writes(api_calls: DataFrame, d: Directory, run_ts: dt.datetime) -> Wri
     dir_emails = d.contacts.groupBy("email").agg(F.min("contact_id").alias("contact_id"))
     first_contact = contact_calls.groupBy("email").agg(F.min("seq").alias("first_seq"))
     new_contacts = remember(_new_after(
-        first_contact, ["email"], dir_emails.select("email"), "contact_id", max_id(d.contacts, "contact_id")
+        first_contact, ["email"], dir_emails.select("email"), "contact_id", last_ids["contact_id"]
     ))
     contact_avail = dir_emails.withColumn("avail", F.lit(ALWAYS).cast("long")).unionByName(
         new_contacts.select("email", "contact_id", F.col("first_seq").alias("avail"))
@@ -124,7 +129,7 @@ def apply_writes(api_calls: DataFrame, d: Directory, run_ts: dt.datetime) -> Wri
     dir_upper = d.states.groupBy(F.upper("code").alias("code_key")).agg(F.min("state_id").alias("state_id"))
     first_state = state_calls.groupBy("code").agg(F.min("seq").alias("first_seq"))
     new_states = remember(_new_after(
-        first_state, ["code"], d.states.select("code"), "state_id", max_id(d.states, "state_id")
+        first_state, ["code"], d.states.select("code"), "state_id", last_ids["state_id"]
     ))
     state_avail = dir_upper.withColumn("avail", F.lit(ALWAYS).cast("long")).unionByName(
         new_states.select(F.upper("code").alias("code_key"), "state_id", F.col("first_seq").alias("avail"))
@@ -179,11 +184,11 @@ def apply_writes(api_calls: DataFrame, d: Directory, run_ts: dt.datetime) -> Wri
     comp_names = applied.filter(F.col("route") == "POST /companies").select("name", "seq").unionByName(
         applied.filter(_route(*CONTACT_ROUTES) & F.col("company").isNotNull()).select(F.col("company").alias("name"), "seq")
     )
-    comp_lookup, companies, _ = _get_or_create(comp_names, d.companies, "company_id")
+    comp_lookup, companies, _ = _get_or_create(comp_names, d.companies, "company_id", last_ids["company_id"])
     dept_names = applied.filter(F.col("route") == "POST /departments").select("name", "seq").unionByName(
         applied.filter(_route(*CONTACT_ROUTES) & F.col("department").isNotNull()).select(F.col("department").alias("name"), "seq")
     )
-    dept_lookup, departments, _ = _get_or_create(dept_names, d.departments, "department_id")
+    dept_lookup, departments, _ = _get_or_create(dept_names, d.departments, "department_id", last_ids["department_id"])
     comp_lookup, dept_lookup = remember(comp_lookup), remember(dept_lookup)
 
     # States: new codes added; the last applied call per exact code sets the name.
@@ -211,7 +216,7 @@ def apply_writes(api_calls: DataFrame, d: Directory, run_ts: dt.datetime) -> Wri
     city_first = city_src.groupBy("name", "state_id").agg(F.min("seq").alias("first_seq"))
     dir_city = d.cities.groupBy("name", "state_id").agg(F.min("city_id").alias("city_id"))
     new_cities = remember(_new_after(
-        city_first, ["name", "state_id"], dir_city.select("name", "state_id"), "city_id", max_id(d.cities, "city_id")
+        city_first, ["name", "state_id"], dir_city.select("name", "state_id"), "city_id", last_ids["city_id"]
     ))
     city_lookup = remember(
         dir_city.withColumn("created", F.lit(False))
@@ -270,6 +275,10 @@ def apply_writes(api_calls: DataFrame, d: Directory, run_ts: dt.datetime) -> Wri
     last_phone = _last(ph_applied, ["contact_id", "kind"], ["number"])
     phones = _upsert_rows(d.phones, last_phone, ["contact_id", "kind"], ["number"], "phones")
 
+    new_phones = ph_applied.groupBy("contact_id", "kind").agg(F.min("seq").alias("first_seq")).join(
+        d.phones.select("contact_id", "kind"), ["contact_id", "kind"], "left_anti"
+    )
+
     directory = d.replace(
         states=states, cities=cities, companies=companies, departments=departments,
         contacts=contacts, addresses=addresses, phones=phones,
@@ -292,6 +301,7 @@ def apply_writes(api_calls: DataFrame, d: Directory, run_ts: dt.datetime) -> Wri
         states=states_out, cities=cities_out, contacts=contacts_out,
         addresses=addresses_out, phones=last_phone.select("contact_id", "kind", "number"),
         state_resolution=state_resolution, contact_resolution=contact_resolution,
+        new_phones=new_phones, last_ids=last_ids,
     )
 
 

@@ -16,6 +16,9 @@ from rolodex.runtime import cache_scope
 from rolodex.sources.requests import parse_reads
 
 DONE_MARKER = "_APPLIED"
+READ_ROUTES = [
+    "GET /contacts", "GET /contacts/{email}", "GET /states", "GET /cities", "GET /addresses/{email}", "GET /phones/{email}",
+]
 #: Results of write calls with one row for each key that they touched.
 CHANGES = ["companies", "departments", "states", "cities", "contacts", "addresses", "phones"]
 
@@ -90,6 +93,32 @@ def _latest(spark: SparkSession, tables_dir: str) -> str:
     return os.path.join(tables_dir, names[-1])
 
 
+def answered(reads: DataFrame) -> DataFrame:
+    """(seq, route, status, items) of parsed read calls with `listed`, the length of the list or number of contacts that each names."""
+    one_contact = F.col("route").isin("GET /contacts/{email}", "GET /addresses/{email}")
+    bad_email = (one_contact | (F.col("route") == "GET /phones/{email}")) & ~email_ok(strip_unicode("path_email"))
+    bad_state = (F.col("path") == "/cities") & F.col("state_param").isNotNull() & ~is_state_code("state_param")
+    listing = F.col("path") == "/contacts"
+    pages = lookups.parse_page(reads.filter(listing)).select("seq", F.col("reason").alias("page_reason"), "limit", "offset")
+    known = F.col("route").isin(*READ_ROUTES)
+    status = (
+        F.when(~known, F.lit(404))
+        .when(bad_email | bad_state | (F.col("page_reason") == "not_integer"), F.lit(422))
+        .when(F.col("page_reason") == "negative", F.lit(500))
+        .when(one_contact & (F.col("listed") == 0), F.lit(404))
+        .otherwise(F.lit(200))
+    )
+    page_items = F.greatest(
+        F.lit(0).cast("decimal(38,0)"),
+        F.least(F.col("limit"), F.col("listed").cast("decimal(38,0)") - F.col("offset")),
+    ).cast("long")
+    items = (
+        F.when(status != 200, F.lit(0)).when(listing, page_items)
+        .when(one_contact, F.lit(1)).otherwise(F.col("listed"))
+    )
+    return reads.join(pages, "seq", "left").select("seq", "route", status.cast("int").alias("status"), items.cast("long").alias("items"))
+
+
 def answer_api_reads(d: Directory, api_calls: DataFrame) -> tuple[DataFrame, dict[str, DataFrame]]:
     """Status and item count of every read call, plus each listing's answer rows by route.
 
@@ -97,19 +126,8 @@ def answer_api_reads(d: Directory, api_calls: DataFrame) -> tuple[DataFrame, dic
     are answered once; `listing_calls` names the list that each such call gets.
     """
     reads = parse_reads(api_calls)
-    email_route = F.col("route").isin("GET /contacts/{email}", "GET /addresses/{email}", "GET /phones/{email}")
-    bad_email = email_route & ~email_ok(strip_unicode("path_email"))
     is_cities = F.col("path") == "/cities"
-    bad_state = is_cities & F.col("state_param").isNotNull() & ~is_state_code("state_param")
     listing = F.col("path") == "/contacts"
-    pages = lookups.parse_page(reads.filter(listing)).select(
-        "seq", F.col("reason").alias("page_reason"), "limit", "offset"
-    )
-    known = F.col("route").isin(
-        "GET /contacts", "GET /contacts/{email}", "GET /states", "GET /cities",
-        "GET /addresses/{email}", "GET /phones/{email}",
-    )
-
     contacts_rows, _ = lookups.get_contacts(d, reads.filter(F.col("route") == "GET /contacts/{email}"))
     address_rows, _ = lookups.get_addresses(d, reads.filter(F.col("route") == "GET /addresses/{email}"))
     city_calls = reads.filter(is_cities & F.col("state_param").isNotNull())
@@ -123,29 +141,14 @@ def answer_api_reads(d: Directory, api_calls: DataFrame) -> tuple[DataFrame, dic
     n_contacts = d.contacts.count()
     n_states = d.states.count()
     n_cities = lookups.city_rows(d).count()
-    page_items = F.greatest(
-        F.lit(0).cast("decimal(38,0)"),
-        F.least(F.col("limit"), F.lit(n_contacts).cast("decimal(38,0)") - F.col("offset")),
-    ).cast("long")
-
-    judged = reads.join(pages, "seq", "left").join(found, "seq", "left").join(counts, "seq", "left")
-    status = (
-        F.when(~known, F.lit(404))
-        .when(bad_email | bad_state | (F.col("page_reason") == "not_integer"), F.lit(422))
-        .when(F.col("page_reason") == "negative", F.lit(500))
-        .when(F.col("route").isin("GET /contacts/{email}", "GET /addresses/{email}") & ~F.col("found"), F.lit(404))
-        .otherwise(F.lit(200))
-    )
-    items = (
-        F.when(status != 200, F.lit(0))
-        .when(listing, page_items)
+    listed = (
+        F.when(listing, F.lit(n_contacts))
         .when(F.col("route") == "GET /states", F.lit(n_states))
         .when(is_cities & F.col("state_param").isNull(), F.lit(n_cities))
-        .when(is_cities | (F.col("route") == "GET /phones/{email}"), F.coalesce(F.col("n"), F.lit(0)))
         .when(F.col("found"), F.lit(1))
-        .otherwise(F.lit(0))
+        .otherwise(F.coalesce(F.col("n"), F.lit(0)))
     )
-    answers = judged.select("seq", "route", status.cast("int").alias("status"), items.cast("long").alias("items"))
+    answers = answered(reads.join(found, "seq", "left").join(counts, "seq", "left").withColumn("listed", listed))
     whole_list = F.when(F.col("route") == "GET /states", "states").when(is_cities & F.col("state_param").isNull(), "cities")
     page_rows, _ = lookups.list_contacts(d, reads.filter(listing))
     rows = {

@@ -22,6 +22,7 @@ from rolodex.operators import requests as request_ops
 from rolodex.operators import removals as removal_ops
 from rolodex.operators import validate
 from rolodex.operators.survivorship import survivors as choose_survivors
+from rolodex.plans import api_log
 from rolodex.plans import ingest as ingest_plan
 from rolodex.plans import replay as replay_plan
 from rolodex.runtime import cache_scope, new_folder
@@ -411,6 +412,11 @@ def replay_api_writes(spark: SparkSession, data_dir: str) -> DataFrame:
     return outcomes
 
 
+def replay_api_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Status, reason and item count of every call of the log, reads seeing earlier writes."""
+    return api_log.replay_api_log(spark, api_calls(spark, data_dir), snapshot(spark, data_dir), new_folder(spark, "api-log"), RUN_TS)
+
+
 def _writes(spark: SparkSession, data_dir: str, result: str, tables: list[str], *routes: str) -> DataFrame:
     """Apply the calls of some routes; new tables and rejected calls go to a new folder beside the result."""
     calls = request_ops.route_calls(api_calls(spark, data_dir), *routes)
