@@ -7,12 +7,15 @@ assignment and integrity checks can be written against them generically.
 from __future__ import annotations
 
 import dataclasses
+import functools
 import os
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
+from rolodex.runtime import at_once
+
 STAGING_COLUMNS = [
     "first_name", "last_name", "company_name", "address", "city", "state",
     "zip", "phone1", "phone2", "email", "department",
@@ -130,8 +133,10 @@ class Directory:
 
     def write(self, folder: str) -> None:
         """Write all eight tables under a new folder; the folder is complete once all return."""
-        for name in TABLES:
-            self.table(name).write.mode("errorifexists").parquet(os.path.join(folder, f"{name}.parquet"))
+        at_once(*[
+            functools.partial(self.table(name).write.mode("errorifexists").parquet, os.path.join(folder, f"{name}.parquet"))
+            for name in TABLES
+        ])
 
     def persist(self) -> "Directory":
         return Directory(**{n: df.persist() for n, df in self.tables().items()})

@@ -10,6 +10,7 @@ and shifted by the sizes of the partitions before them.
 from __future__ import annotations
 
 import functools
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -84,8 +85,8 @@ def rank_within(df: DataFrame, group: list[str], order: list[str | Column], rank
     )
 
 
-def running_totals(df: DataFrame, group: list[str], order: str, value: str, total: str) -> DataFrame:
-    """Add `total`: the sum of `value` over the rows of the same group up to this one in `order`.
+def running_totals(df: DataFrame, group: list[str], order: str, value: str, total: str, fold: Callable = F.sum) -> DataFrame:
+    """Add `total`: the sum (or maximum, with F.max as `fold`) of `value` over the rows of the same group up to this one in `order`.
 
     The rows are range-partitioned by group and order and stored, and each
     partition adds up its own. Only groups that lie in several partitions, fewer
@@ -94,14 +95,14 @@ def running_totals(df: DataFrame, group: list[str], order: str, value: str, tota
     """
     parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranged = stored(df.repartitionByRange(parts, *group, order).withColumn("_pid", F.spark_partition_id()), "ranges")
-    sums = ranged.groupBy("_pid", *group).agg(F.sum(value).alias("_sum"))
-    earlier = F.sum("_sum").over(Window.partitionBy(*group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1))
+    sums = ranged.groupBy("_pid", *group).agg(fold(value).alias("_sum"))
+    earlier = fold("_sum").over(Window.partitionBy(*group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1))
     carried = sums.withColumn("_carried", earlier).where(F.col("_carried").isNotNull()).drop("_sum")
     inside = Window.partitionBy("_pid", *group).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
-        ranged.withColumn(total, F.sum(value).over(inside))
+        ranged.withColumn(total, fold(value).over(inside))
         .join(F.broadcast(carried), ["_pid", *group], "left")
-        .withColumn(total, F.col(total) + F.coalesce("_carried", F.lit(0)))
+        .withColumn(total, F.greatest(total, "_carried") if fold is F.max else F.col(total) + F.coalesce("_carried", F.lit(0)))
         .drop("_pid", "_carried")
     )
 

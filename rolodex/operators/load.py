@@ -10,14 +10,15 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from rolodex.functions.text import has_text, is_clean_state, null_if_empty
 from rolodex.model import Directory, conform
 from rolodex.operators.cleanse import DISTINCT_DEPARTMENTS_SQL, distinct_departments, distinct_memberships
-from rolodex.operators.keys import assign_ids, max_id
+from rolodex.operators.keys import assign_ids, join_known, max_id
 from rolodex.operators.survivorship import SURVIVORS_SQL
+from rolodex.runtime import at_once, stored
 
 PHONE_KINDS = [("phone1", "principal"), ("phone2", "alterno")]
 
@@ -81,15 +82,17 @@ def refuse_incomplete_names(survivors: DataFrame) -> None:
 
 def merge_contacts(
     survivors: DataFrame, contacts: DataFrame, companies: DataFrame, departments: DataFrame,
-    run_ts: dt.datetime,
+    run_ts: dt.datetime, observed: Observation | None = None,
 ) -> DataFrame:
-    """Upsert one contact per survivor on exact email; ids and created_at stay."""
+    """Upsert one contact per survivor on exact email; ids and created_at stay.
+
+    `observed` then counts the rows `created` and `updated` while the result is first written.
+    """
     ts = F.lit(run_ts).cast("timestamp")
     comp = ids_by_name(companies, "company_id").withColumnRenamed("name", "company_name")
     dept = ids_by_name(departments, "department_id").withColumnRenamed("name", "department")
     src = (
-        survivors.join(comp, "company_name", "left")
-        .join(dept, "department", "left")
+        join_known(join_known(survivors, comp, "company_name", "email"), dept, "department", "email")
         .select(
             "email", "first_name", "last_name",
             F.when(has_text("company_name"), F.col("company_id")).alias("company_id"),
@@ -108,11 +111,15 @@ def merge_contacts(
           for c in ("company_id", "department_id")],
         F.col("o.created_at").alias("created_at"),
         F.when(matched, ts).otherwise(F.col("o.updated_at")).alias("updated_at"),
+        F.when(matched, "updated").alias("_change"),
     )
     new = src.join(contacts.select("email"), "email", "left_anti")
     new = assign_ids(new, ["email"], "contact_id", max_id(contacts, "contact_id"))
-    new = new.withColumns({"created_at": ts, "updated_at": ts})
-    return conform(updated, "contacts").unionByName(conform(new, "contacts"))
+    new = new.withColumns({"created_at": ts, "updated_at": ts, "_change": F.lit("created")})
+    merged = updated.unionByName(new.select(updated.columns))
+    if observed is not None:
+        merged = merged.observe(observed, *[F.count_if(F.col("_change") == c).alias(c) for c in ("created", "updated")])
+    return conform(merged, "contacts")
 
 
 def contact_ids_by_email(contacts: DataFrame) -> DataFrame:
@@ -184,20 +191,27 @@ def load_memberships(rows: DataFrame, contacts: DataFrame, departments: DataFram
 
 
 def apply_batch(
-    directory: Directory, rows: DataFrame, survivors: DataFrame, run_ts: dt.datetime
+    directory: Directory, rows: DataFrame, survivors: DataFrame, run_ts: dt.datetime, observed: Observation | None = None
 ) -> Directory:
     """All load steps in order, each reading the tables the previous one left.
 
     `rows` is the whole batch (losers and rows without email included) and
     `survivors` its survivors. Raises LoadRefused before building anything if
-    a survivor lacks a name.
+    a survivor lacks a name. Contacts are stored at once, since three other tables
+    need them; `observed` counts those created and updated.
     """
     refuse_incomplete_names(survivors)
-    states = load_states(survivors, directory.states)
-    cities = load_cities(survivors, states, directory.cities)
-    companies = load_companies(survivors, directory.companies)
-    departments = load_departments(rows, directory.departments)
-    contacts = merge_contacts(survivors, directory.contacts, companies, departments, run_ts)
+
+    def places() -> tuple[DataFrame, DataFrame]:
+        states = load_states(survivors, directory.states)
+        return states, load_cities(survivors, states, directory.cities)
+
+    (states, cities), companies, departments = at_once(
+        places,
+        lambda: load_companies(survivors, directory.companies),
+        lambda: load_departments(rows, directory.departments),
+    )
+    contacts = stored(merge_contacts(survivors, directory.contacts, companies, departments, run_ts, observed), "contacts")
     addresses = merge_addresses(survivors, contacts, states, cities, directory.addresses)
     phones = merge_phones(survivors, contacts, directory.phones)
     memberships = load_memberships(rows, contacts, departments, directory.memberships)

@@ -42,11 +42,8 @@ def address_view(d: Directory) -> DataFrame:
     """contact_id -> address, zip, city name and state code."""
     cities = d.cities.select("city_id", F.col("name").alias("city"), "state_id")
     states = d.states.select("state_id", F.col("code").alias("state"))
-    return (
-        d.addresses.join(cities, "city_id", "left")
-        .join(states, "state_id", "left")
-        .select("contact_id", "address", "zip", "city", "state")
-    )
+    placed = join_known(join_known(d.addresses, cities, "city_id", "contact_id"), states, "state_id", "contact_id")
+    return placed.select("contact_id", "address", "zip", "city", "state")
 
 
 def contacts_flat(d: Directory) -> DataFrame:

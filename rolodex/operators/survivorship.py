@@ -42,8 +42,12 @@ def _nulls_last(c: str) -> Column:
     return F.struct(F.col(c).isNull().alias("n"), F.col(c).alias("v"))
 
 
-def survivors(rows: DataFrame) -> DataFrame:
-    """One whole cleaned row per email_key; department '' is returned as NULL."""
+def survivors(rows: DataFrame, per_load: bool = False) -> DataFrame:
+    """One whole cleaned row per email_key; department '' is returned as NULL.
+
+    With `per_load`, each load_id has survivors of its own, chosen among its rows.
+    """
+    load = ["load_id"] if per_load else []
     keyed = keyed_rows(rows)
     has_dept = has_text("department")
     # Rank inside an (email_key, dept_key) group: rules 3 to 6. Rule 3 only
@@ -54,7 +58,7 @@ def survivors(rows: DataFrame) -> DataFrame:
         (~has_text("address")).alias("r5"),
         F.struct(*[_nulls_last(c).alias(c) for c in TIE_BREAK]).alias("r6"),
     )
-    groups = keyed.groupBy("email_key", "dept_key").agg(
+    groups = keyed.groupBy(*load, "email_key", "dept_key").agg(
         F.count(F.lit(1)).alias("dept_count"),
         F.min(in_group).alias("best"),
     )
@@ -65,13 +69,13 @@ def survivors(rows: DataFrame) -> DataFrame:
         (-F.col("dept_count")).alias("r2"),
         F.col("best").alias("best"),
     )
-    winners = groups.groupBy("email_key").agg(F.min(overall).alias("w"))
+    winners = groups.groupBy(*load, "email_key").agg(F.min(overall).alias("w"))
     # The ranking struct carries every column but the department, whose
     # output form (blank as NULL) is rule 3's value.
     out = [F.col(f"w.best.r6.{c}.v").alias(c) for c in TIE_BREAK]
     return winners.select(
-        "email_key", *out, F.nullif(F.col("w.best.r3"), F.lit("")).alias("department")
-    ).select("email_key", *STAGING_COLUMNS)
+        *load, "email_key", *out, F.nullif(F.col("w.best.r3"), F.lit("")).alias("department")
+    ).select(*load, "email_key", *STAGING_COLUMNS)
 
 
 # Reference SQL (DuckDB): the first row of each email_key in the order above.

@@ -17,7 +17,7 @@ import uuid
 from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from rolodex.model import STAGING_COLUMNS, Directory
@@ -43,6 +43,10 @@ class BatchReport:
     reason: str | None = None
     report: str | None = None
     violations: list = field(default_factory=list)
+    created: int = 0
+    updated: int = 0
+    folder: str | None = None
+    run_ts: dt.datetime | None = None
 
 
 def first_load_directory(rows: DataFrame, run_ts: dt.datetime = DEFAULT_RUN_TS) -> tuple[Directory, DataFrame]:
@@ -94,9 +98,12 @@ def apply_batches(
             entry = done[name]
             if entry["status"] == "applied":
                 current = Directory.read(spark, entry["folder"])
-            reports.append(BatchReport(name, entry["status"] + " (resumed)", reason=entry.get("reason")))
+            reports.append(BatchReport(
+                name, entry["status"] + " (resumed)", entry.get("staging_rows", 0), entry.get("duplicate_emails", []), entry.get("reason"),
+                entry.get("report"), created=entry.get("created", 0), updated=entry.get("updated", 0), folder=entry.get("folder"), run_ts=run_ts,
+            ))
             continue
-        report = BatchReport(name, "applied")
+        report = BatchReport(name, "applied", run_ts=run_ts)
         if rows is None:
             report.status, report.reason = "refused", str(run_ts)
             log(f"{name}: refused: {run_ts}")
@@ -112,24 +119,33 @@ def apply_batches(
             report.duplicate_emails = [tuple(r) for r in duplicate_emails(staged).collect()]
             log(f"{name}: staging_rows={report.staging_rows} duplicate_emails={report.duplicate_emails}")
             surv = remember(survivors(staged))
+            observed = Observation()
+            profile = {"staging_rows": report.staging_rows, "duplicate_emails": report.duplicate_emails}
             try:
-                nxt = apply_batch(current, staged, surv, run_ts)
+                nxt = apply_batch(current, staged, surv, run_ts, observed)
             except LoadRefused as err:
                 report.status, report.reason = "refused", str(err)
                 log(f"{name}: refused: {err}")
-                _write_manifest(spark, run_dir, {"step": step, "batch": name, "status": "refused", "reason": str(err)})
+                report.report = contact_count_line(current.contacts).first()[0]
+                _write_manifest(spark, run_dir, profile | {
+                    "step": step, "batch": name, "status": "refused", "reason": str(err), "report": report.report,
+                })
                 reports.append(report)
                 continue
             # A new folder for each attempt: one that stopped halfway is never read or written again.
             folder = os.path.join(run_dir, f"step-{step:06d}-{uuid.uuid4().hex}")
             nxt.write(folder)
+            report.created, report.updated, report.folder = observed.get["created"], observed.get["updated"], folder
         current = Directory.read(spark, folder)
         report.violations = [tuple(r) for r in integrity_violations(current).collect()]
         if report.violations:
             log(f"{name}: integrity violations: {report.violations}")
         report.report = contact_count_line(current.contacts).first()[0]
         log(f"{name}: {report.report}")
-        _write_manifest(spark, run_dir, {"step": step, "batch": name, "status": "applied", "folder": folder})
+        _write_manifest(spark, run_dir, profile | {
+            "step": step, "batch": name, "status": "applied", "folder": folder, "report": report.report,
+            "created": report.created, "updated": report.updated,
+        })
         reports.append(report)
     return current, reports
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rolodex.model import Directory, read_snapshot
-from rolodex.operators import cleanse, diagnostics, integrity, lookups, profile, survivorship
+from rolodex.operators import cleanse, diagnostics, integrity, lookups, people, profile, repair, survivorship
 from rolodex.operators import load as load_ops
 from rolodex.operators import requests as request_ops
 from rolodex.operators import removals as removal_ops
@@ -24,6 +24,7 @@ from rolodex.operators import validate
 from rolodex.operators.survivorship import survivors as choose_survivors
 from rolodex.plans import api_log
 from rolodex.plans import ingest as ingest_plan
+from rolodex.plans import load_reports as load_plan
 from rolodex.plans import replay as replay_plan
 from rolodex.runtime import cache_scope, new_folder
 from rolodex.sources import csv_upload, export
@@ -221,6 +222,24 @@ def ingest_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return lookups.contacts_flat(final)
 
 
+def load_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each staging load did to the snapshot, refused loads included."""
+    return load_plan.load_reports(spark, contact_rows(spark, data_dir), snapshot(spark, data_dir), new_folder(spark, "load-reports"))
+
+
+def contact_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each contact while the staging loads were applied to the snapshot."""
+    return load_plan.contact_history(spark, contact_rows(spark, data_dir), snapshot(spark, data_dir), new_folder(spark, "history"))
+
+
+def refused_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    return load_plan.refused_loads(contact_rows(spark, data_dir), table(spark, data_dir, "csv_lines"))
+
+
+def duplicate_people(spark: SparkSession, data_dir: str) -> DataFrame:
+    return people.duplicate_people(contact_rows(spark, data_dir))
+
+
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parsed uploads, written as staging; refused files are written beside them with line and field count."""
     rows, refused = csv_upload.csv_scan(table(spark, data_dir, "csv_lines"))
@@ -297,6 +316,17 @@ def audit_directory(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(folder)
 
 
+def repair_directory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The flat view of the repaired snapshot; its tables, the rows set aside and the checks of the result go to a new folder."""
+    folder = new_folder(spark, "repair")
+    repaired, aside = repair.repair_directory(snapshot(spark, data_dir))
+    repaired.write(os.path.join(folder, "tables"))
+    aside.write.parquet(os.path.join(folder, "quarantine"))
+    repaired = Directory.read(spark, os.path.join(folder, "tables"))
+    integrity.audit_directory(repaired).write.parquet(os.path.join(folder, "checks"))
+    return lookups.contacts_flat(repaired)
+
+
 # Deletes
 
 def _removals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,8 @@ import contextlib
 import os
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -47,6 +48,12 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(folder)
 
 
+def at_once(*jobs: Callable[[], object]) -> list:
+    """The results of independent `jobs`, whose Spark jobs share the cluster instead of waiting for each other."""
+    with ThreadPoolExecutor(len(jobs)) as pool:
+        return [done.result() for done in [pool.submit(job) for job in jobs]]
+
+
 def remember(df: DataFrame) -> DataFrame:
     """Persist `df` until the innermost open cache scope closes."""
     df = df.persist()

@@ -120,7 +120,8 @@ def csv_scan(csv_lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     good = parsed.join(refused.select("file_name"), "file_name", "left_anti")
     rows = good.select(
         "file_name", F.col("record_no").cast("long").alias("record_no"),
-        *[_unquote(F.col("fields")[i]).alias(c) for i, c in enumerate(STAGING_COLUMNS)],
+        # Spark may look at the fields before it drops files with records that have fewer.
+        *[_unquote(F.get("fields", F.lit(i))).alias(c) for i, c in enumerate(STAGING_COLUMNS)],
     )
     return rows, refused
 
