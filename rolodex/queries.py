@@ -26,6 +26,7 @@ from rolodex.plans import api_log
 from rolodex.plans import ingest as ingest_plan
 from rolodex.plans import load_reports as load_plan
 from rolodex.plans import replay as replay_plan
+from rolodex.plans import timeline
 from rolodex.runtime import cache_scope, new_folder
 from rolodex.sources import csv_upload, export
 from rolodex.sources import requests as request_source
@@ -368,6 +369,14 @@ def apply_removals(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(os.path.join(folder, "outcomes"))
 
 
+def rebuild_directory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The flat directory after all loads, write calls and removals, merged on one timeline."""
+    return lookups.contacts_flat(timeline.rebuild_directory(
+        spark, contact_rows(spark, data_dir), api_calls(spark, data_dir), _removals(spark, data_dir),
+        snapshot(spark, data_dir), new_folder(spark, "rebuild"),
+    ))
+
+
 # Export
 
 def export_directory_json(spark: SparkSession, data_dir: str) -> DataFrame:
