@@ -60,6 +60,11 @@ def _curve_keys(documents: list[np.ndarray]) -> np.ndarray:
     return hilbert_keys(np.minimum(projected * (1 << BITS), (1 << BITS) - 1))
 
 
+def _packed(ids: np.ndarray) -> bytes:
+    """Token ids in two bytes each where all fit, else in four, which halves what is stored and shuffled."""
+    return ids.astype("<u2" if ids.max() < 1 << 16 else "<u4").tobytes()
+
+
 def _tokenized(tokenizer: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -71,7 +76,7 @@ def _tokenized(tokenizer: str):
                         part["doc_id"],
                         pa.array(_curve_keys(documents), pa.int64()),
                         pa.array(map(len, documents), pa.int64()),
-                        pa.array((ids.astype("<u4").tobytes() for ids in documents), pa.binary()),
+                        pa.array(map(_packed, documents), pa.binary()),
                     ],
                     ["doc_id", "curve", "doc_tokens", "ids"],
                 )
@@ -83,8 +88,8 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Cut each document where its tokens cross from one sequence into the next."""
     for batch in batches:
         rows = []
-        for doc, at, ids in zip(*(batch[name].to_pylist() for name in ("doc_id", "at", "ids"))):
-            size, start = len(ids) // 4, 0
+        for doc, at, size, packed in zip(*(batch[name].to_pylist() for name in ("doc_id", "at", "doc_tokens", "ids"))):
+            ids, start = np.frombuffer(packed, f"<u{len(packed) // size}").astype("<u4").tobytes(), 0
             while start < size:
                 sequence, offset = divmod(at + start, SEQUENCE)
                 length = min(SEQUENCE - offset, size - start)
@@ -114,7 +119,7 @@ def packed_pieces(docs: DataFrame, tokenizer: str) -> DataFrame:
     order = tokens.select("row", "curve", F.xxhash64("doc_id").alias("tie"), "doc_tokens")
     places = running_start(order, ["curve", "tie", "row"], "doc_tokens", "at").select("row", "at")
     schema = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
-    return map_batches(tokens.select("row", "doc_id", "ids").join(places, "row").select("doc_id", "at", "ids"), _cut, schema)
+    return map_batches(tokens.select("row", "doc_id", "doc_tokens", "ids").join(places, "row").select("doc_id", "at", "doc_tokens", "ids"), _cut, schema)
 
 
 def sequences(pieces: DataFrame) -> DataFrame:
