@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import functools
+import hashlib
 import os
 import uuid
 from collections.abc import Iterator
@@ -18,11 +20,21 @@ KEYS = ["source", "lang", "tokenizer"]
 _DELTAS = "source string, lang string, tokenizer string, documents long, tokens long, attempt string"
 
 
+@functools.cache
+def tokenizer_version(path: str) -> str:
+    """Name and content hash of a tokenizer file, so that counts of another version of it are kept apart."""
+    with open(path, "rb") as file:
+        return f"{os.path.basename(path)}@{hashlib.file_digest(file, 'sha256').hexdigest()[:12]}"
+
+
 def token_counts(docs: DataFrame, tokenizer: str) -> DataFrame:
-    """(doc_id, source, lang, tokenizer, tokens) for each row, counted over the whole text; null has none."""
-    name = os.path.basename(tokenizer)
+    """(doc_id, source, lang, tokenizer, tokens) for each row, counted over the whole text.
+
+    A null or empty text has no tokens, and null keys stay null. `tokenizer` is the version of the file.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        name = tokenizer_version(tokenizer)
         for batch in batches:
             sizes = [len(ids) for start in range(0, batch.num_rows, 1000) for ids in encoded(batch["text"].slice(start, 1000), tokenizer)]
             columns = [batch["doc_id"], batch["source"], batch["lang"], pa.array([name] * len(sizes), pa.string()), pa.array(sizes, pa.int64())]

@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
+import os
+import shutil
+
+from pyspark.sql import functions as F
+
 from rolodex.llm.preferences import preference_pairs
-from rolodex.llm.token_rollups import KEYS, TokenRollup
+from rolodex.llm.token_rollups import KEYS, TokenRollup, signed, token_counts
 from rolodex.llm.url_rules import judged_pages, judged_urls
 from rolodex.runtime import new_folder
+from tests.llm.samples import documents
 
 
 def test_url_verdicts(spark):
@@ -24,6 +30,33 @@ def test_url_verdicts(spark):
     ]
 
 
+def test_segments_that_pages_share_are_one_item(spark):
+    # Invented URLs with 30 shared segments, whose combinations would be a billion itemsets.
+    shared = "/".join(f"s{i}" for i in range(30))
+    urls = [f"https://h.test/{shared if i % 3 == 0 else 'plain'}/{i}" for i in range(200)] + ["https://new.test/s7", "https://new.test/plain"]
+    labelled = spark.createDataFrame([(i, i % 3 == 0) for i in range(200)], "page_id long, bad boolean")
+    got = judged_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string"), labelled).collect()
+    assert {r["page_id"] for r in got if r["verdict"] == "block"} == {*range(0, 200, 3), 200}
+
+
+def test_no_pages_and_no_labels(spark):
+    pages = spark.createDataFrame([(1, "https://a.test/x")], "page_id long, url string")
+    labelled = spark.createDataFrame([], "page_id long, bad boolean")
+    assert [r["verdict"] for r in judged_urls(pages, labelled).collect()] == ["allow"]
+    assert judged_urls(pages.limit(0), labelled).count() == 0
+
+
+def test_counts_of_two_versions_of_a_tokenizer_are_kept_apart(spark, tmp_path):
+    given = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    changed = shutil.copy(given, tmp_path)
+    with open(changed, "a") as file:
+        file.write("\n")
+    docs = documents(spark, [None, "", "two words", "x " * 50_000])
+    old, new = ({r["doc_id"]: (r["tokenizer"], r["tokens"]) for r in token_counts(docs, path).collect()} for path in (given, changed))
+    assert [old[i][1] for i in range(4)] == [new[i][1] for i in range(4)] == [0, 0, 2, 50_000]
+    assert old[0][0] != new[0][0] and token_counts(docs.limit(0), given).count() == 0
+
+
 def test_pages_take_the_label_of_the_document_in_their_path(spark):
     # Invented URLs and labels: documents 1000 and up are bad on pill hosts, those numbered like the pages are all bad.
     folder, ends = new_folder(spark, "pages"), ["", "/", ".html", "?page=2", "#top"]
@@ -64,6 +97,6 @@ def test_rollup_counts_each_batch_once(spark):
     second = batch((("a", "en", "t", 10), ("a", "en", "t", 12)), (("b", None, "t", 7), None), (None, ("b", "de", "t", None)))
     assert rollup.apply("two", second) and not rollup.apply("two", second)
     # An attempt that stopped before it was named does not count.
-    rollup.totals().limit(0)
+    signed(second).withColumn("attempt", F.lit("stopped")).write.mode("append").parquet(rollup.deltas)
     got = {tuple(r[k] for k in KEYS): (r["documents"], r["tokens"]) for r in rollup.totals().collect()}
     assert got == {("a", "en", "t"): (2, 17), ("b", "de", "t"): (1, 0)}
