@@ -49,6 +49,25 @@ def matched(sets: DataFrame, key: str, rules: DataFrame) -> DataFrame:
     return hits.select(key, "rule")
 
 
+def token_items(labelled: DataFrame, support: float) -> DataFrame:
+    """(token, item) of the frequent tokens of `labelled` rows (row, tokens); tokens of exactly the same rows are one item.
+
+    Segments that many pages share would otherwise be mined in all combinations,
+    which double with each. There are at most as many frequent tokens as a row has on
+    average, divided by `support`.
+    """
+    rows = F.sum(F.xxhash64("row").cast("decimal(38,0)")).alias("rows")
+    tokens = labelled.select("row", F.explode("tokens").alias("token")).groupBy("token").agg(F.count(F.lit(1)).alias("n"), rows)
+    tokens = stored(tokens.where(F.col("n") >= support * labelled.count()), "tokens")
+    return tokens.join(tokens.groupBy("n", "rows").agg(F.min("token").alias("item")), ["n", "rows"]).select("token", "item")
+
+
+def as_items(sets: DataFrame, key: list[str], items: DataFrame) -> DataFrame:
+    """The rows with the items of their `tokens` in place of these; rows without any are left out."""
+    tokens = sets.select(*key, F.explode("tokens").alias("token"))
+    return tokens.join(F.broadcast(items), "token").groupBy(*key).agg(F.collect_set("item").alias("tokens"))
+
+
 def mined_rules(labelled: DataFrame, support: float = SUPPORT, confidence: float = CONFIDENCE) -> DataFrame:
     """(rule, antecedent, rarest, confidence) from `labelled` rows (tokens, bad), by FP-growth over all of them.
 
@@ -75,8 +94,12 @@ def judged_urls(pages: DataFrame, labelled: DataFrame, key: str = "page_id") ->
     URLs have no host, path or tokens and are allowed.
     """
     split = with_tokens(with_url_parts(pages.select(*dict.fromkeys(["page_id", "url", key]))))
-    rules = mined_rules(split.join(labelled, key).select("tokens", "bad"))
-    blocked = matched(split.where("page_id is not null"), "page_id", rules).select("page_id").distinct().withColumn("verdict", F.lit("block"))
+    labelled = stored(split.join(labelled, key).select(F.monotonically_increasing_id().alias("row"), "tokens", "bad"), "labelled")
+    items = token_items(labelled, SUPPORT)
+    # Rows without a frequent token still count for the support of the others.
+    known = labelled.select("row", "bad").join(as_items(labelled, ["row"], items), "row", "left")
+    rules = mined_rules(known.select(F.coalesce("tokens", F.array().cast("array<string>")).alias("tokens"), "bad"))
+    blocked = matched(as_items(split.where("page_id is not null"), ["page_id", "url"], items), "page_id", rules).select("page_id").distinct().withColumn("verdict", F.lit("block"))
     fitting = [
         F.when(((F.col("host") == host) | F.col("host").endswith("." + host)) & F.col("path").startswith(path), F.struct(F.lit(host + path).alias("rule"), F.lit(verdict).alias("verdict")))
         for verdict, host, path in sorted(FIXED_RULES, key=lambda rule: -len(rule[1] + rule[2]))
