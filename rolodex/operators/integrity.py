@@ -75,7 +75,7 @@ def check_state_code(d: Directory) -> DataFrame:
 
 
 def audit_directory(d: Directory) -> DataFrame:
-    """One row per constraint (45 in all) with its number of violations, zeros included."""
+    """One row per constraint (44 in all) with its number of violations, zeros included."""
     not_null = check_not_null(d).select(
         F.lit("not_null").alias("rule"), "table_name", F.col("column_name").alias("constraint_name"),
         F.col("nulls").alias("violations"),
