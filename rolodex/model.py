@@ -21,7 +21,6 @@ STAGING_COLUMNS = [
     "zip", "phone1", "phone2", "email", "department",
 ]
 
-STAGING_SCHEMA = StructType([StructField(c, StringType()) for c in STAGING_COLUMNS])
 
 
 def _schema(*cols: tuple[str, object]) -> StructType:

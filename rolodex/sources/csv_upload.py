@@ -9,44 +9,46 @@ count over a file. A window over a whole file would put a very large upload
 in one task, so the running count is a two-level scan: lines are cut into
 fixed-size blocks, each block is summarised by a partial aggregation, a small
 window over the block summaries gives each block's starting state, and each
-line adds its position inside its block. Fields are then split and unquoted
-with JVM regular expressions, and a file with any record of the wrong field
-count is refused whole.
+line adds its position inside its block.
 
-Files on disk are read with `read_csv_files`, Spark's CSV reader with a fixed
-schema and the same dialect.
+Files are judged before any record is put together: the number of fields of
+a record is a sum over its lines, so a stray quote that turns the rest of a
+large upload into one record costs an aggregation, not a task that holds it.
+Only records of accepted files are joined from their lines, and split and
+unquoted with JVM regular expressions.
+
+`file_lines` reads uploads that are still files.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rolodex.model import STAGING_COLUMNS, STAGING_SCHEMA
+from rolodex.model import STAGING_COLUMNS
 
 # Lines per block of the two-level running count.
 BLOCK_LINES = 4096
+# The dialect's limit for the text of one record, in characters.
+LONGEST_RECORD = 2**30 - 1
 # A field: quoted segments and unquoted text without comma or quote, in any mix.
 # Possessive quantifiers keep the matcher from recursing once per character on long fields.
 FIELD_RE = r'\G,((?:"(?:[^"]++|"")*+"|[^,"]++)*+)'
 QUOTED_SEGMENT_RE = r'"((?:[^"]++|"")*+)"'
-# Marks an unquoted empty field for Spark's CSV reader; it never occurs in data.
-NULL_SENTINEL = "\u0001"
-
+# From an opening quote to the next one or the end of the line.
+IN_QUOTES_RE = r'"[^"]*+(?:"|\z)'
 
-def _quote_count(line):
-    return F.length(line) - F.length(F.replace(line, F.lit('"'), F.lit("")))
 
+def _count(text: Column, character: str) -> Column:
+    return F.length(text) - F.length(F.replace(text, F.lit(character), F.lit("")))
 
-def records(csv_lines: DataFrame) -> DataFrame:
-    """Assemble physical lines into CSV records: (file_name, record_no, text), header included.
 
-    record_no counts a file's records from 0 (the header).
-    """
+def _lines_and_blocks(csv_lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Lines with the quote parity inside their block, and each block's state at its start."""
     lines = csv_lines.select(
         "file_name", "line_no", "line",
         F.floor(F.col("line_no") / BLOCK_LINES).alias("block"),
-        (_quote_count(F.col("line")) % 2).cast("int").alias("q"),
+        (_count(F.col("line"), '"') % 2).cast("int").alias("q"),
     )
     in_block = Window.partitionBy("file_name", "block").orderBy("line_no").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
@@ -65,24 +67,51 @@ def records(csv_lines: DataFrame) -> DataFrame:
     blocks = blocks.withColumn(
         "ends", F.when(F.col("start_parity") == 0, F.col("ends_if_even")).otherwise(F.col("ends_if_odd"))
     ).withColumn("ends_before", F.coalesce(F.sum("ends").over(before), F.lit(0)))
-    lines = lines.join(blocks.select("file_name", "block", "start_parity", "ends_before"), ["file_name", "block"])
+    return lines, blocks.select("file_name", "block", "start_parity", "ends_before")
+
+
+def _numbered(lines: DataFrame, blocks: DataFrame) -> DataFrame:
+    """The lines of the given blocks with record_no, which counts a file's records from 0 (the header).
+
+    `is_end` marks the last line of a record, `in_quotes` a line that starts inside quotes.
+    """
+    lines = lines.join(blocks, ["file_name", "block"])
     parity = (F.col("start_parity") + F.col("local_parity")) % 2
-    lines = lines.withColumn("is_end", parity == 0)
+    lines = lines.withColumn("is_end", parity == 0).withColumn("in_quotes", (parity + F.col("q")) % 2 == 1)
     ends_so_far = F.sum(F.col("is_end").cast("int")).over(
         Window.partitionBy("file_name", "block").orderBy("line_no").rowsBetween(Window.unboundedPreceding, -1)
     )
-    lines = lines.withColumn("record_no", F.col("ends_before") + F.coalesce(ends_so_far, F.lit(0)))
-    recs = lines.groupBy("file_name", "record_no").agg(
-        F.array_sort(F.collect_list(F.struct("line_no", "line"))).alias("parts"),
-        F.max(F.col("is_end").cast("int")).alias("closed"),
+    return lines.withColumn("record_no", F.col("ends_before") + F.coalesce(ends_so_far, F.lit(0)))
+
+
+def _refused(numbered: DataFrame) -> DataFrame:
+    """(file_name, line_no, record_no, n_fields) of the first bad record of each file that has one."""
+    opened = F.when(F.col("in_quotes"), F.concat(F.lit('"'), F.col("line"))).otherwise(F.col("line"))
+    separators = _count(F.regexp_replace(opened, F.lit(IN_QUOTES_RE), F.lit("")), ",")
+    shapes = numbered.groupBy("file_name", "record_no").agg(
+        F.min("line_no").alias("line_no"), F.sum(separators).alias("separators"),
+        F.max("is_end").alias("closed"), F.sum(F.length("line") + 1).alias("length"),
+    )
+    whole = F.col("closed") & (F.col("length") - 1 <= LONGEST_RECORD)
+    n_fields = F.when(whole, F.col("separators") + 1).otherwise(-1).cast("int")
+    wrong = (n_fields == -1) | ((F.col("record_no") > 0) & (n_fields != len(STAGING_COLUMNS)))
+    return (
+        shapes.where(wrong).groupBy("file_name")
+        .agg(F.min(F.struct("record_no", "line_no", n_fields.alias("n_fields"))).alias("b"))
+        .select("file_name", "b.line_no", "b.record_no", "b.n_fields")
+    )
+
+
+def _fields(numbered: DataFrame) -> DataFrame:
+    """(file_name, record_no, fields) of each data record, the fields still quoted."""
+    recs = numbered.where("record_no > 0").groupBy("file_name", "record_no").agg(
+        F.array_sort(F.collect_list(F.struct("line_no", "line"))).alias("parts")
     )
     text = F.array_join(F.transform("parts", lambda p: p["line"]), "\n")
     # A carriage return ending a record (CRLF files) is not data.
     text = F.regexp_replace(text, F.lit("\r\\z"), F.lit(""))
-    return recs.select(
-        "file_name", "record_no", F.col("parts")[0]["line_no"].alias("line_no"),
-        text.alias("text"), (F.col("closed") == 1).alias("closed"),
-    )
+    fields = F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(FIELD_RE), 1)
+    return recs.select("file_name", "record_no", fields.alias("fields"))
 
 
 def _unquote(field):
@@ -91,56 +120,37 @@ def _unquote(field):
     return F.when(field == "", F.lit(None).cast("string")).otherwise(value)
 
 
-def parse_records(recs: DataFrame) -> DataFrame:
-    """Split records into raw fields: adds `fields` (array) and `n_fields`."""
-    fields = F.regexp_extract_all(F.concat(F.lit(","), F.col("text")), F.lit(FIELD_RE), 1)
-    consumed = F.aggregate(fields, F.lit(0), lambda acc, f: acc + F.length(f) + 1)
-    complete = consumed == F.length(F.col("text")) + 1
-    return recs.withColumn("fields", fields).withColumn(
-        "n_fields", F.when(complete & F.col("closed"), F.size("fields")).otherwise(F.lit(-1))
-    )
-
-
 def csv_scan(csv_lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Parse uploads into staging rows; returns (accepted rows, refused files).
 
     Accepted: file_name, record_no (data records from 1) and the eleven
     staging columns. Refused: file_name, the first line and the number of
-    the first record whose field count is not eleven, with that count (-1
-    when the record cannot be split, such as an unclosed quote).
+    the first record whose field count is not eleven, with that count. It is
+    -1 when the record has an unclosed quote or is longer than the dialect
+    allows; a header counts only then.
     """
-    parsed = parse_records(records(csv_lines)).filter(F.col("record_no") > 0)
-    width = len(STAGING_COLUMNS)
-    bad = parsed.filter(F.col("n_fields") != width)
-    refused = (
-        bad.groupBy("file_name")
-        .agg(F.min(F.struct("record_no", "line_no", "n_fields")).alias("b"))
-        .select("file_name", "b.line_no", "b.record_no", "b.n_fields")
-    )
-    good = parsed.join(refused.select("file_name"), "file_name", "left_anti")
-    rows = good.select(
+    lines, blocks = _lines_and_blocks(csv_lines)
+    refused = _refused(_numbered(lines, blocks))
+    accepted = _fields(_numbered(lines, blocks.join(refused.select("file_name"), "file_name", "left_anti")))
+    rows = accepted.select(
         "file_name", F.col("record_no").cast("long").alias("record_no"),
-        # Spark may look at the fields before it drops files with records that have fewer.
         *[_unquote(F.get("fields", F.lit(i))).alias(c) for i, c in enumerate(STAGING_COLUMNS)],
     )
     return rows, refused
 
 
-def read_csv_files(spark: SparkSession, path: str) -> DataFrame:
-    """Read CSV files from storage with the staging schema, bound by position.
+def file_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The numbered lines (file_name, line_no, line) of the CSV files in a folder.
 
-    A quoted empty field is '' and an unquoted one NULL; a record with the
-    wrong number of fields fails the read.
+    Large files are read in splits. A line's number is its place in its split
+    plus the lines of the splits before, so no task reads a whole file.
     """
-    return (
-        spark.read.schema(STAGING_SCHEMA)
-        .option("header", True)
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("nullValue", NULL_SENTINEL)
-        .option("multiLine", True)
-        .option("mode", "FAILFAST")
-        .option("enforceSchema", True)
-        .csv(path)
-        .withColumn("file_name", F.col("_metadata.file_path"))
+    lines = spark.read.option("lineSep", "\n").text(folder).select(
+        F.col("_metadata.file_name").alias("file_name"), F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("at"), F.col("value").alias("line"),
     )
+    before = Window.partitionBy("file_name").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    splits = lines.groupBy("file_name", "split").agg(F.min("at").alias("first"), F.count(F.lit(1)).alias("n"))
+    splits = splits.withColumn("lines_before", F.coalesce(F.sum("n").over(before), F.lit(0)))
+    line_no = F.col("at") - F.col("first") + F.col("lines_before") + 1
+    return lines.join(splits, ["file_name", "split"]).select("file_name", line_no.alias("line_no"), "line")
