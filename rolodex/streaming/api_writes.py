@@ -11,8 +11,11 @@ before (write routes never delete, and new ids follow the creating seq), so
 the chain of states always equals one replay over all calls seen.
 
 A state records the calls it covers (`max_seq`), its parent and the outcomes
-of the calls it applied. A micro-batch replayed after a crash finds its own
-manifest entry and does nothing.
+of the calls it applied, and of the log the highest seq of its own file. So a
+micro-batch reads only log files that hold calls after its base, and the
+outcomes are one scan over the folders of the chain: neither the plans nor the
+calls read grow with the number of micro-batches before. A micro-batch
+replayed after a crash finds its own manifest entry and does nothing.
 """
 
 from __future__ import annotations
@@ -39,6 +42,7 @@ API_CALLS_SCHEMA = StructType([
     StructField("query", StringType()),
     StructField("body", StringType()),
 ])
+OUTCOMES_SCHEMA = "seq bigint, route string, outcome string, reason string"
 ROOT = "snapshot"
 BEFORE_ALL = -(2**63)
 
@@ -77,14 +81,10 @@ def final_result(spark: SparkSession, run_dir: str, snapshot: Directory) -> tupl
     entries = _manifest(spark, run_dir)
     head = _head(entries)
     if head is None:
-        return snapshot, spark.createDataFrame([], "seq bigint, route string, outcome string, reason string")
-    chain = _chain(entries, head)
-    outcomes = None
-    for e in chain:
-        part = spark.read.parquet(os.path.join(e["folder"], "outcomes.parquet"))
-        lo = e["from_seq"]
-        part = part.filter((F.col("seq") > F.lit(lo)) & (F.col("seq") <= F.lit(e["max_seq"])))
-        outcomes = part if outcomes is None else outcomes.unionByName(part)
+        return snapshot, spark.createDataFrame([], OUTCOMES_SCHEMA)
+    # Each state holds the outcomes of the calls between its parent and itself, so no call is in two of them.
+    folders = [os.path.join(e["folder"], "outcomes.parquet") for e in _chain(entries, head)]
+    outcomes = spark.read.schema(OUTCOMES_SCHEMA).parquet(*folders)
     return Directory.read(spark, os.path.join(head["folder"], "tables")), outcomes
 
 
@@ -99,8 +99,9 @@ def stream_api_writes(
         if any(e["batch_id"] == batch_id for e in entries):
             return
         calls = batch.select("seq", "received_at", "method", "path", "query", "body")
-        calls.write.mode("overwrite").parquet(os.path.join(log_dir, f"batch={batch_id}"))
-        new = spark.read.parquet(os.path.join(log_dir, f"batch={batch_id}"))
+        arrived = os.path.join(log_dir, f"batch={batch_id}")
+        calls.write.mode("overwrite").parquet(arrived)
+        new = spark.read.schema(API_CALLS_SCHEMA).parquet(arrived)
         low = new.agg(F.min("seq"), F.max("seq")).first()
         if low[0] is None:
             return
@@ -111,7 +112,8 @@ def stream_api_writes(
         base_dir = snapshot if base is None else Directory.read(spark, os.path.join(base["folder"], "tables"))
         from_seq = BEFORE_ALL if base is None else base["max_seq"]
         covered = max([max_new] + [e["max_seq"] for e in chain[:1]])
-        todo = spark.read.parquet(log_dir).drop("batch").filter(
+        again = [os.path.join(log_dir, f"batch={e['batch_id']}") for e in entries if e["last_arrived"] > from_seq]
+        todo = spark.read.schema(API_CALLS_SCHEMA).parquet(arrived, *again).filter(
             (F.col("seq") > F.lit(from_seq)) & (F.col("seq") <= F.lit(covered))
         ).dropDuplicates(["seq"])
         # A fresh folder per attempt, so a write cut short is never mixed with a later one.
@@ -122,7 +124,7 @@ def stream_api_writes(
             result.directory.write(os.path.join(folder, "tables"))
         _record(spark, run_dir, {
             "batch_id": batch_id, "state": f"state-{batch_id:06d}", "folder": folder,
-            "parent": ROOT if base is None else base["state"], "from_seq": from_seq, "max_seq": covered,
+            "parent": ROOT if base is None else base["state"], "max_seq": covered, "last_arrived": max_new,
         })
 
     stream = spark.readStream.schema(API_CALLS_SCHEMA).option("maxFilesPerTrigger", 1).parquet(landing_dir)
