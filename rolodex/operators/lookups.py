@@ -38,11 +38,12 @@ def contacts_named(d: Directory, contacts: DataFrame | None = None) -> DataFrame
     return join_known(join_known(c, comp, "company_id", "contact_id"), dept, "department_id", "contact_id")
 
 
-def address_view(d: Directory) -> DataFrame:
+def address_view(d: Directory, addresses: DataFrame | None = None) -> DataFrame:
     """contact_id -> address, zip, city name and state code."""
+    a = d.addresses if addresses is None else addresses
     cities = d.cities.select("city_id", F.col("name").alias("city"), "state_id")
     states = d.states.select("state_id", F.col("code").alias("state"))
-    placed = join_known(join_known(d.addresses, cities, "city_id", "contact_id"), states, "state_id", "contact_id")
+    placed = join_known(join_known(a, cities, "city_id", "contact_id"), states, "state_id", "contact_id")
     return placed.select("contact_id", "address", "zip", "city", "state")
 
 
@@ -95,24 +96,23 @@ def _email_calls(calls: DataFrame) -> tuple[DataFrame, DataFrame]:
     return checked.filter("_ok").drop("_ok"), rejected
 
 
-def _first_contact_by_email(contacts: DataFrame) -> DataFrame:
-    """Exact email -> smallest contact id holding it."""
-    return contacts.groupBy("email").agg(F.min("contact_id").alias("contact_id"))
+def _asked_contacts(d: Directory, valid: DataFrame) -> DataFrame:
+    """The contact with the smallest id of each email that a call asks for, the email as `lookup`.
+
+    Only these rows go on to further joins: a few lookups do not join the whole directory.
+    """
+    asked = valid.select("lookup").distinct()
+    known = d.contacts.where("contact_id is not null").withColumnRenamed("email", "lookup").join(asked, "lookup", "left_semi")
+    columns = ["contact_id", "first_name", "last_name", "company_id", "department_id"]
+    return known.groupBy("lookup").agg(F.min(F.struct(*columns)).alias("contact")).select("lookup", "contact.*")
 
 
 def get_contacts(d: Directory, calls: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Look up each call's email; found tells a match from a miss."""
     valid, rejected = _email_calls(calls)
-    hit = _first_contact_by_email(d.contacts).withColumnRenamed("email", "lookup")
-    named = contacts_named(d).drop("email")
-    rows = (
-        join_known(valid.select("seq", "lookup").join(hit, "lookup", "left"), named, "contact_id", "seq")
-        .select(
-            "seq", F.col("contact_id").isNotNull().alias("found"),
-            "contact_id", "first_name", "last_name",
-            F.when(F.col("contact_id").isNotNull(), F.col("lookup")).alias("email"),
-            "company", "department",
-        )
+    named = contacts_named(d, _asked_contacts(d, valid)).withColumn("email", F.col("lookup"))
+    rows = valid.select("seq", "lookup").join(named, "lookup", "left").select(
+        "seq", F.col("contact_id").isNotNull().alias("found"), *CONTACT_OUT
     )
     return rows, rejected
 
@@ -120,10 +120,10 @@ def get_contacts(d: Directory, calls: DataFrame) -> tuple[DataFrame, DataFrame]:
 def get_addresses(d: Directory, calls: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Address of each call's contact; a contact without one is found with NULLs."""
     valid, rejected = _email_calls(calls)
-    hit = _first_contact_by_email(d.contacts).withColumnRenamed("email", "lookup")
-    rows = (
-        join_known(valid.select("seq", "lookup").join(hit, "lookup", "left"), address_view(d), "contact_id", "seq")
-        .select("seq", F.col("contact_id").isNotNull().alias("found"), "address", "zip", "city", "state")
+    asked = _asked_contacts(d, valid).select("lookup", "contact_id")
+    placed = address_view(d, d.addresses.join(asked, "contact_id", "left_semi"))
+    rows = valid.select("seq", "lookup").join(asked.join(placed, "contact_id", "left"), "lookup", "left").select(
+        "seq", F.col("contact_id").isNotNull().alias("found"), "address", "zip", "city", "state"
     )
     return rows, rejected
 
@@ -168,7 +168,8 @@ def list_contacts(d: Directory, calls: DataFrame) -> tuple[DataFrame, DataFrame]
 
     Contacts are ranked by id once; each call's page is the rank range
     (offset, offset + limit], expanded only up to the number of contacts, then
-    joined on rank, so the work is proportional to the rows returned.
+    joined on rank, so the work is proportional to the rows returned. Names are
+    looked up for these rows only.
     """
     pages = parse_page(calls)
     rejected = pages.filter(F.col("reason").isNotNull()).select("seq", "reason")
@@ -180,8 +181,8 @@ def list_contacts(d: Directory, calls: DataFrame) -> tuple[DataFrame, DataFrame]
         "seq", F.col("offset").cast("long").alias("offset"),
         F.explode(F.sequence(first.cast("long"), last.cast("long"))).alias("rank"),
     )
-    ranked = rank_rows(contacts_named(d), ["contact_id"], "rank")
-    rows = wanted.join(ranked, "rank", "inner").select(
+    ranked = rank_rows(d.contacts.drop("created_at", "updated_at"), ["contact_id"], "rank")
+    rows = contacts_named(d, wanted.join(ranked, "rank", "inner")).select(
         "seq", (F.col("rank") - F.col("offset")).cast("int").alias("position"), *CONTACT_OUT
     )
     return rows, rejected
