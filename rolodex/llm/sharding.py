@@ -2,15 +2,14 @@
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rolodex.llm.tables import numbered_within, read_table, running_start
 from rolodex.runtime import stored
 
-#: Rounds in which documents may move towards their neighbours.
-ROUNDS = 4
-
 
 def _chosen(table: dict[int, float], column: str) -> Column:
     """The value of `table` for a shard. There is one for each shard, so they travel in the plan."""
@@ -22,6 +21,13 @@ def _bytes_by(docs: DataFrame, column: str, shards: int) -> dict[int, float]:
     return {i: found.get(i, 0.0) for i in range(shards)}
 
 
+def _pairs_together(docs: DataFrame) -> int:
+    """How many ordered pairs of neighbours, each document with itself included, are in one shard."""
+    n = F.count(F.lit(1)).cast("decimal(12,0)")
+    held = docs.where("link is not null").groupBy("link", "shard").agg((n * n).alias("pairs"))
+    return int(held.agg(F.sum("pairs")).first()[0] or 0)
+
+
 def _homes(docs: DataFrame, capacity: float, full: list[int]) -> DataFrame:
     """(link, homes): the shards where most of a link's documents are, as many as they need room in.
 
@@ -36,7 +42,7 @@ def _homes(docs: DataFrame, capacity: float, full: list[int]) -> DataFrame:
     return ranked.where("all > 1 and place <= needed").groupBy("link").agg(F.sort_array(F.collect_list("shard")).alias("homes"))
 
 
-def balanced_shards(docs: DataFrame, shards: int = 16, rounds: int = ROUNDS) -> DataFrame:
+def balanced_shards(docs: DataFrame, shards: int = 16) -> DataFrame:
     """Assign `docs` (doc_id, size, link, ...) to shards 0 to `shards` - 1 of nearly equal total size.
 
     Documents with equal `link` are neighbours; null links nothing. Sizes must be
@@ -44,7 +50,7 @@ def balanced_shards(docs: DataFrame, shards: int = 16, rounds: int = ROUNDS) ->
     round counts the neighbours of every link by shard, and documents move to the
     shard where most are, as far as it has room besides the documents that are
     with their neighbours already. A link too large for one shard gets as many as
-    it needs. At last, shards give what exceeds an equal share, small unlinked
+    it needs. The rounds end when one brings no more neighbours together. At last, shards give what exceeds an equal share, small unlinked
     documents first, to those that have less; they then differ by less than the
     size of a few small documents, or of one where all are large.
     """
@@ -54,21 +60,26 @@ def balanced_shards(docs: DataFrame, shards: int = 16, rounds: int = ROUNDS) ->
     capacity = float(total) / shards
     placed = docs.withColumn("shard", F.pmod(F.xxhash64("doc_id"), F.lit(shards)).cast("int"))
     full: list[int] = []
-    for turn in range(rounds + 1):
+    best = None
+    for turn in itertools.count():
         placed = stored(placed, "shards")
+        together = _pairs_together(placed)
+        if best and together <= best[0]:
+            break
         chosen = F.get("homes", F.pmod(F.xxhash64("doc_id", F.lit(turn)), F.size("homes")).cast("int"))
         wishes = placed.join(_homes(placed.where("link is not null"), capacity, full), "link", "left")
         at_home = F.coalesce(F.array_contains("homes", F.col("shard")), F.lit(False))
-        wishes = wishes.select(*placed.columns, at_home.alias("home"), F.when(~at_home, chosen).alias("wish"))
-        if turn == rounds:
-            break
-        wishes = stored(wishes, "wishes")
+        wishes = stored(wishes.select(*placed.columns, at_home.alias("home"), F.when(~at_home, chosen).alias("wish")), "wishes")
+        best = together, placed, wishes
         settled, wanted = _bytes_by(wishes.where("home"), "shard", shards), _bytes_by(wishes, "wish", shards)
+        if not any(wanted.values()):
+            break
         quota = {i: max(0.0, capacity - settled[i]) / max(wanted[i], 1.0) for i in range(shards)}
         full = [i for i, share in quota.items() if share < 1]
         draw = F.pmod(F.xxhash64("doc_id", F.lit(turn)), F.lit(1 << 20)) / float(1 << 20)
         moves = F.col("wish").isNotNull() & (draw < _chosen(quota, "wish"))
         placed = wishes.select(*docs.columns, F.when(moves, F.col("wish")).otherwise(F.col("shard")).alias("shard"))
+    _, placed, wishes = best
 
     order = wishes.drop("wish").withColumns({"_last": ~F.col("home"), "_less": -F.col("size"), "_tie": F.xxhash64("doc_id")})
     held = _bytes_by(placed, "shard", shards)
