@@ -8,8 +8,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rolodex.llm.tables import numbered_within, read_table, running_start
+from rolodex.operators.keys import join_known
 from rolodex.runtime import stored
 
+#: A link is large if it holds at least one in so many documents. There are at most as many large links.
+LARGE = 1000
+
 
 def _chosen(table: dict[int, float], column: str) -> Column:
     """The value of `table` for a shard. There is one for each shard, so they travel in the plan."""
@@ -29,7 +33,7 @@ def _pairs_together(docs: DataFrame) -> int:
 
 
 def _homes(docs: DataFrame, capacity: float, full: list[int]) -> DataFrame:
-    """(link, homes): the shards where most of a link's documents are, as many as they need room in.
+    """(link, all, homes): its documents, and the shards where most of a link's documents are, as many as they need room in.
 
     A link too large for one shard gets one more than it would fill, as others live there too. One that fits one shard and is spread over several avoids the `full` ones.
     """
@@ -39,7 +43,16 @@ def _homes(docs: DataFrame, capacity: float, full: list[int]) -> DataFrame:
     votes = votes.withColumn("needed", F.when(shares > 1, shares + 1).otherwise(1)).withColumn("all", F.sum("n").over(link))
     avoided = F.col("shard").isin(full) & (F.col("needed") == 1) & (F.col("n") < F.col("all"))
     ranked = votes.withColumn("place", F.row_number().over(link.orderBy(avoided, F.desc("n"), F.xxhash64("link", "shard"))))
-    return ranked.where("all > 1 and place <= needed").groupBy("link").agg(F.sort_array(F.collect_list("shard")).alias("homes"))
+    return ranked.where("all > 1 and place <= needed").groupBy("link", "all").agg(F.sort_array(F.collect_list("shard")).alias("homes"))
+
+
+def _with_homes(docs: DataFrame, homes: DataFrame, n_docs: int) -> DataFrame:
+    """Add the `homes` of each document's link. Those of large links are sent to the documents, not these to one task."""
+    large = F.col("all") * LARGE >= n_docs
+    sent = homes.where(large).select("link", F.col("homes").alias("_sent"))
+    docs = docs.join(F.broadcast(sent), "link", "left").withColumn("_link", F.when(F.col("_sent").isNull(), F.col("link")))
+    others = homes.where(~large).select(F.col("link").alias("_link"), "homes")
+    return join_known(docs, others, "_link", "doc_id").withColumn("homes", F.coalesce("_sent", "homes")).drop("_sent", "_link")
 
 
 def balanced_shards(docs: DataFrame, shards: int = 16) -> DataFrame:
@@ -54,7 +67,7 @@ def balanced_shards(docs: DataFrame, shards: int = 16) -> DataFrame:
     documents first, to those that have less; they then differ by less than the
     size of a few small documents, or of one where all are large.
     """
-    total = docs.agg(F.sum("size")).first()[0]
+    total, n_docs = docs.agg(F.sum("size"), F.count(F.lit(1))).first()
     if not total:
         return docs.withColumn("shard", F.lit(0))
     capacity = float(total) / shards
@@ -67,7 +80,7 @@ def balanced_shards(docs: DataFrame, shards: int = 16) -> DataFrame:
         if best and together <= best[0]:
             break
         chosen = F.get("homes", F.pmod(F.xxhash64("doc_id", F.lit(turn)), F.size("homes")).cast("int"))
-        wishes = placed.join(_homes(placed.where("link is not null"), capacity, full), "link", "left")
+        wishes = _with_homes(placed, _homes(placed.where("link is not null"), capacity, full), n_docs)
         at_home = F.coalesce(F.array_contains("homes", F.col("shard")), F.lit(False))
         wishes = stored(wishes.select(*placed.columns, at_home.alias("home"), F.when(~at_home, chosen).alias("wish")), "wishes")
         best = together, placed, wishes
