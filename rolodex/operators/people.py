@@ -1,4 +1,4 @@
-"""People who appear in staging under several emails, found by their name and phones."""
+"""People recognized by their name and phones: those under several emails, and the owners of rows without one."""
 
 from __future__ import annotations
 
@@ -10,6 +10,7 @@ from rolodex.operators.links import components
 
 #: A shorter number is an extension or a slip, which many people share.
 LEAST_DIGITS = 5
+_NAMED = "name_key IS NOT NULL AND size(phones) > 0"
 
 
 def _phone(c: str) -> Column:
@@ -17,18 +18,24 @@ def _phone(c: str) -> Column:
     return F.when(F.length(digits) >= LEAST_DIGITS, digits)
 
 
-def named_phones(rows: DataFrame) -> DataFrame:
-    """Distinct (name_key, phones, email_key) of staging rows with both names and a usable phone.
-
-    `phones` holds the row's one or two numbers as digits, smallest first.
-    """
+def _name_key() -> Column:
+    """Both names stripped and lower-cased, NULL if either is missing."""
     first, last = (F.lower(strip_unicode(c)) for c in ("first_name", "last_name"))
-    phones = F.array_sort(F.array_distinct(F.array_compact(F.array(_phone("phone1"), _phone("phone2")))))
-    return rows.select(
-        F.when(has_text(first) & has_text(last), F.concat_ws(" ", first, last)).alias("name_key"),
-        phones.alias("phones"),
-        F.nullif(F.lower(trim_spaces("email")), F.lit("")).alias("email_key"),
-    ).where(F.col("name_key").isNotNull() & (F.size("phones") > 0)).distinct()
+    return F.when(has_text(first) & has_text(last), F.concat_ws(" ", first, last)).alias("name_key")
+
+
+def _email_key() -> Column:
+    return F.nullif(F.lower(trim_spaces("email")), F.lit("")).alias("email_key")
+
+
+def _phones() -> Column:
+    """The row's one or two usable numbers as digits, smallest first."""
+    return F.array_sort(F.array_distinct(F.array_compact(F.array(_phone("phone1"), _phone("phone2"))))).alias("phones")
+
+
+def named_phones(rows: DataFrame) -> DataFrame:
+    """Distinct (name_key, phones, email_key) of staging rows with both names and a usable phone."""
+    return rows.select(_name_key(), _phones(), _email_key()).where(_NAMED).distinct()
 
 
 def duplicate_people(rows: DataFrame) -> DataFrame:
@@ -50,3 +57,46 @@ def duplicate_people(rows: DataFrame) -> DataFrame:
     person = ["name_key", "person_phone"]
     several = owned.groupBy(*person).agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(*person)
     return owned.join(several, person, "left_semi")
+
+
+def _shared() -> Column:
+    """What two rows of one name can share: each phone, and each pair of phones.
+
+    Adding up what is found under the phones counts a row twice that shares both; the pair takes one back.
+    """
+    one = F.transform("phones", lambda p: F.struct(F.array(p).alias("shared"), F.lit(1).alias("sign")))
+    two = F.transform("phones", lambda p: F.transform(
+        F.filter("phones", lambda q: q > p), lambda q: F.struct(F.array(p, q).alias("shared"), F.lit(-1).alias("sign"))
+    ))
+    return F.inline(F.concat(one, F.flatten(two)))
+
+
+def match_rows_without_email(rows: DataFrame, contacts: DataFrame, phones: DataFrame) -> DataFrame:
+    """Whose the staging rows without an email are: (load_id, line_no, candidates, email_key), one row per such line.
+
+    A line belongs to the rows and contacts with its name that share a phone with it.
+    `candidates` is the number of their emails and `email_key` the one on most of them,
+    the smallest if several are; lines that match nothing have 0 and NULL. Rows are
+    counted per name, phone and email before they meet, so a person on very many lines
+    costs no more than one on a few.
+    """
+    staged = rows.select("load_id", "line_no", _name_key(), _phones(), _email_key()).distinct()
+    numbers = phones.select("contact_id", _phone("number").alias("phone")).where("phone IS NOT NULL")
+    numbers = numbers.groupBy("contact_id").agg(F.array_sort(F.collect_set("phone")).alias("phones"))
+    stored = contacts.select("contact_id", _name_key(), _email_key()).join(numbers, "contact_id")
+    known = staged.drop("load_id", "line_no").unionByName(stored.drop("contact_id")).where("email_key IS NOT NULL").where(_NAMED)
+    known = known.groupBy("name_key", "phones", "email_key").agg(F.count(F.lit(1)).alias("n"))
+    known = known.select("name_key", "email_key", "n", _shared()).groupBy("name_key", "shared", "email_key").agg(F.sum("n").alias("n"))
+
+    lost = staged.where("email_key IS NULL").drop("email_key")
+    person = ["name_key", "phones"]
+    asked = lost.where(_NAMED).select(*person).distinct().select(*person, _shared())
+    emails = asked.join(known, ["name_key", "shared"]).groupBy(*person, "email_key").agg(F.sum(F.col("n") * F.col("sign")).alias("n"))
+    owners = emails.groupBy(*person).agg(
+        F.count(F.lit(1)).alias("candidates"), F.min(F.struct(-F.col("n"), F.col("email_key")))["email_key"].alias("email_key")
+    )
+    # Lines without a name or phone stay out of the join, where they would all meet in one task.
+    unnamed = lost.where(f"NOT ({_NAMED})").withColumns({"candidates": F.lit(0), "email_key": F.lit(None).cast("string")})
+    return lost.where(_NAMED).join(owners, person, "left").unionByName(unnamed).select(
+        "load_id", "line_no", F.coalesce("candidates", F.lit(0)).cast("long").alias("candidates"), "email_key"
+    )

@@ -26,8 +26,8 @@ from rolodex.operators.load import LoadRefused, apply_batch
 from rolodex.operators.lookups import contacts_flat
 from rolodex.operators.profile import contact_count_line, duplicate_emails, staging_count
 from rolodex.operators.survivorship import SURVIVORS_SQL, survivors
-from rolodex.runtime import cache_scope, remember
-from rolodex.sources.csv_upload import csv_scan
+from rolodex.runtime import cache_scope, remember, stored
+from rolodex.sources.csv_upload import csv_scan, file_lines
 
 DEFAULT_RUN_TS = dt.datetime(2027, 1, 1, tzinfo=dt.timezone.utc)
 
@@ -220,6 +220,19 @@ def ingest_csv_files(
     return apply_batches(spark, snapshot, batches, run_dir, log, staging_dir=os.path.join(run_dir, "staging"))
 
 
+def replace_directory(
+    spark: SparkSession, uploads: str, run_dir: str, run_ts: dt.datetime = DEFAULT_RUN_TS, log=_log.info
+) -> tuple[Directory, list[BatchReport]]:
+    """A new directory from the CSV files in the folder `uploads` alone, with ids from 1.
+
+    The files load in name order, each as one batch. The reports, also kept in the
+    run's manifest, name the refused files and why. Nothing of an earlier directory
+    remains in the new one, whose eight tables lie in the last applied batch's folder.
+    """
+    lines = stored(file_lines(spark, uploads), "uploaded-lines")
+    return ingest_csv_files(spark, lines, Directory.empty(spark), run_dir, run_ts, log)
+
+
 # Reference SQL (DuckDB): the flat directory after loading all staging rows into an
 # empty directory, written directly from the survivors; empty when the load is refused.
 

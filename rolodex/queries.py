@@ -16,13 +16,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rolodex.model import Directory, read_snapshot
-from rolodex.operators import cleanse, diagnostics, integrity, lookups, people, profile, repair, survivorship
+from rolodex.operators import cleanse, diagnostics, headcount, integrity, lookups, people, profile, repair, similar_names, survivorship
 from rolodex.operators import load as load_ops
 from rolodex.operators import requests as request_ops
 from rolodex.operators import removals as removal_ops
 from rolodex.operators import validate
 from rolodex.operators.survivorship import survivors as choose_survivors
-from rolodex.plans import api_log
+from rolodex.plans import api_log, forgetting
 from rolodex.plans import ingest as ingest_plan
 from rolodex.plans import load_reports as load_plan
 from rolodex.plans import replay as replay_plan
@@ -241,6 +241,18 @@ def duplicate_people(spark: SparkSession, data_dir: str) -> DataFrame:
     return people.duplicate_people(contact_rows(spark, data_dir))
 
 
+def match_rows_without_email(spark: SparkSession, data_dir: str) -> DataFrame:
+    d = snapshot(spark, data_dir)
+    return people.match_rows_without_email(contact_rows(spark, data_dir), d.contacts, d.phones)
+
+
+def similar_companies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Names of one company spelled differently, among stored and staged ones."""
+    return similar_names.similar_companies(
+        snapshot(spark, data_dir).companies.select("name"), contact_rows(spark, data_dir).select("company_name")
+    )
+
+
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parsed uploads, written as staging; refused files are written beside them with line and field count."""
     rows, refused = csv_upload.csv_scan(table(spark, data_dir, "csv_lines"))
@@ -280,6 +292,10 @@ def lost_city_survivors(spark: SparkSession, data_dir: str) -> DataFrame:
     return diagnostics.lost_city_survivors(contact_rows(spark, data_dir))
 
 
+def recover_cities(spark: SparkSession, data_dir: str) -> DataFrame:
+    return diagnostics.recover_cities(contact_rows(spark, data_dir), snapshot(spark, data_dir).states)
+
+
 def unreachable_emails(spark: SparkSession, data_dir: str) -> DataFrame:
     return diagnostics.unreachable_emails(snapshot(spark, data_dir))
 
@@ -369,6 +385,14 @@ def apply_removals(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(os.path.join(folder, "outcomes"))
 
 
+def forget_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What naming removed people is erased from exports, uploads and request log; the new tables go to a new folder."""
+    return forgetting.forget_contacts(
+        spark, contact_rows(spark, data_dir), table(spark, data_dir, "csv_lines"), api_calls(spark, data_dir),
+        _removals(spark, data_dir), snapshot(spark, data_dir).contacts, new_folder(spark, "forget"),
+    )
+
+
 def rebuild_directory(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flat directory after all loads, write calls and removals, merged on one timeline."""
     return lookups.contacts_flat(timeline.rebuild_directory(
@@ -392,6 +416,10 @@ def contacts_flat(spark: SparkSession, data_dir: str) -> DataFrame:
     return lookups.contacts_flat(snapshot(spark, data_dir))
 
 
+def headcount_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return headcount.headcount_report(snapshot(spark, data_dir))
+
+
 def list_states(spark: SparkSession, data_dir: str) -> DataFrame:
     return lookups.list_states(snapshot(spark, data_dir))
 

@@ -139,6 +139,13 @@ def csv_scan(csv_lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     return rows, refused
 
 
+def without_records(csv_lines: DataFrame, records: DataFrame) -> DataFrame:
+    """The upload lines that belong to none of `records` (file_name, record_no); kept lines keep their numbers."""
+    lines, blocks = _lines_and_blocks(csv_lines)
+    kept = _numbered(lines, blocks).join(records.select("file_name", "record_no"), ["file_name", "record_no"], "left_anti")
+    return kept.select("file_name", "line_no", "line")
+
+
 def file_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The numbered lines (file_name, line_no, line) of the CSV files in a folder.
 

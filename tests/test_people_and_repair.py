@@ -7,7 +7,7 @@ import random
 
 from rolodex.model import STAGING_COLUMNS, Directory
 from rolodex.operators.integrity import integrity_violations
-from rolodex.operators.people import duplicate_people
+from rolodex.operators.people import duplicate_people, match_rows_without_email
 from rolodex.operators.repair import repair_directory
 
 TS = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
@@ -58,6 +58,41 @@ def test_people_with_several_emails(spark):
     assert duplicate_people(_staging(spark, [])).count() == 0
 
 
+def _digits(*phones):
+    return {d for p in phones if len(d := "".join(c for c in p or "" if c in "0123456789")) >= 5}
+
+
+def _name(first, last):
+    names = [(n or "").strip().lower() for n in (first, last)]
+    return " ".join(names) if all(names) else None
+
+
+def test_owners_of_rows_without_email(spark):
+    draw = random.Random(7)
+    phones = [None, "N/A", "1234", *[f"({i}) 555-{i:04}" for i in range(100, 106)]]
+    emails = [None, "", "  ", "x@example.com", " X@example.com", "y@example.com", "z@example.com"]
+    rows = [
+        (draw.choice(["Ann", " ann", "Bo", None]), draw.choice(["Lee", "LEE\u00a0", ""]), draw.choice(phones), draw.choice(phones), draw.choice(emails))
+        for _ in range(200)
+    ]
+    people = [(i, draw.choice(["Ann", "Bo"]), "Lee", draw.choice(emails[1:])) for i in range(12)]
+    numbers = [(draw.randrange(14), str(k), draw.choice(phones)) for k in range(40)]
+    known = [(_name(f, n), _digits(p, q), (e or "").strip(" ").lower()) for f, n, p, q, e in rows]
+    known += [(_name(f, n), _digits(*[p for c, _, p in numbers if c == i]), e.strip(" ").lower()) for i, f, n, e in people]
+    want = {}
+    for i, (f, n, p, q, e) in enumerate(rows):
+        if not (e or "").strip(" "):
+            found = [k[2] for k in known if k[2] and k[0] and k[0] == _name(f, n) and k[1] & _digits(p, q)]
+            want[i] = (len(set(found)), min(found, key=lambda x: (-found.count(x), x), default=None))
+    staged = _staging(spark, rows).rdd.zipWithIndex().map(lambda r: (1, r[1], *r[0]))
+    staged = spark.createDataFrame(staged, "load_id long, line_no long, " + ", ".join(f"{c} string" for c in STAGING_COLUMNS))
+    contacts = spark.createDataFrame(people, "contact_id long, first_name string, last_name string, email string")
+    stored = spark.createDataFrame(numbers, "contact_id long, kind string, number string")
+    got = match_rows_without_email(staged.union(staged), contacts, stored).collect()
+    assert {r["line_no"]: (r["candidates"], r["email_key"]) for r in got} == want and len(got) == len(want)
+    assert max(n for n, _ in want.values()) == 3 and (0, None) in want.values()
+
+
 ROWS = {
     "states": [(1, "TX", "Texas"), (2, "nv", "Nevada"), (3, "Q1", "Odd"), (4, None, "None"), (5, "TX", "Again")],
     "cities": [(1, "Waco", 1), (2, "Waco", 5), (3, "Reno", 2), (4, "Lost", 3), (5, "Gone", 99), (6, None, 1)],
