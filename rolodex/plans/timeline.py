@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from rolodex.functions.text import has_text, is_clean_state, null_if_empty
 from rolodex.model import ID_COLUMNS, Directory
-from rolodex.operators.keys import assign_ids, highest_ids, rank_rows, running_totals
+from rolodex.operators.keys import assign_ids, highest_ids, join_known, rank_rows, running_totals
 from rolodex.operators.load import PHONE_KINDS
 from rolodex.operators.survivorship import survivors
 from rolodex.operators.validate import CONTACT_ROUTES, checked_writes
@@ -199,6 +199,47 @@ class Timeline:
         outcome = F.when(F.col("gone").isNull() | (F.col("t") > F.col("gone")), "absent").when(F.col("t") == F.col("gone"), "deleted").otherwise("refused")
         return calls, self.orders.join(lives, ["entity", "id"], "left").select("removal_id", "entity", F.col("id").alias("entity_id"), outcome.alias("outcome"))
 
+    def _loaded(self) -> DataFrame:
+        """The survivors of loads with the contact they were written to, if it is still there."""
+        ids = self.contacts.where(F.col("gone") == NEVER).select("email", F.col("id").alias("contact_id"), "born")
+        return self.survivors.drop("load_id").join(ids, "email").where("born <= t")
+
+    def _address_writes(self, loads: DataFrame) -> DataFrame:
+        """(contact_id, email, t, held, address, zip) of each write to an address; `held` is the city it found."""
+        codes = self.states.select(F.col("id").alias("state_id"), "code")
+        by_code = self.cities.join(codes, "state_id").select(F.col("name").alias("city"), F.col("code").alias("state"), "id", "born", "gone")
+        placed = _held(loads.select("contact_id", "email", "t", "address", "zip", "city", "state"), by_code, ["city", "state"])
+        in_city = _held(self.city_calls, self.cities, ["name", "state_id"]).select("seq", "held", F.col("state_id").isNull().alias("unknown"))
+        called = self.addressed.where("contact_id is not null").join(in_city, "seq", "left").where("unknown is null or not unknown")
+        return _union(
+            placed.select("contact_id", "email", "t", "held", null_if_empty("address").alias("address"), null_if_empty("zip").alias("zip")),
+            called.select("contact_id", "email", "t", "held", "address", "zip"),
+        )
+
+    def _phone_writes(self, loads: DataFrame) -> DataFrame:
+        """(contact_id, email, t, kind, number) of each write to a phone."""
+        kinds = F.explode(F.array(*[F.struct(F.lit(kind).alias("kind"), F.col(c).alias("number")) for c, kind in PHONE_KINDS]))
+        loaded = loads.select("contact_id", "email", "t", kinds.alias("p")).select("contact_id", "email", "t", "p.*").where(has_text("number"))
+        called = self.children.where("route = 'POST /phones' and contact_id is not null")
+        return loaded.unionByName(called.select("contact_id", "email", "t", "kind", "number"))
+
+    def field_writes(self) -> DataFrame:
+        """(email, fields, t, values): what each load and call left in a contact's fields, as the flat view shows them.
+
+        Fields that are always written together are one row. Only for a timeline without removals.
+        """
+        loads = self._loaded()
+        cities = self.cities.select(F.col("id").alias("city_id"), F.col("name").alias("city"), "state_id")
+        codes = self.states.select(F.col("id").alias("state_id"), F.col("code").alias("state"))
+        placed = self._address_writes(loads).withColumn("city_id", F.col("held.id"))
+        placed = join_known(join_known(placed, cities, "city_id", "t"), codes, "state_id", "t")
+        phones = self._phone_writes(loads).where(F.col("kind").isin(*[kind for _, kind in PHONE_KINDS]))
+        together = lambda df, *fields: df.select("email", F.array(*map(F.lit, fields)).alias("fields"), "t", F.array(*fields).alias("values"))
+        return _union(
+            together(self.writes, "first_name", "last_name", "company", "department"), together(placed, "address", "zip", "city", "state"),
+            phones.select("email", F.array("kind").alias("fields"), "t", F.array("number").alias("values")),
+        ).distinct()
+
     def directory(self) -> Directory:
         """The eight tables after the last event."""
         time = self.events.select("t", "at")
@@ -228,22 +269,11 @@ class Timeline:
             F.coalesce("_created_at", "born_at").alias("created_at"), F.coalesce("touched_at", "_updated_at").alias("updated_at"),
         )
 
-        ids = self.contacts.where(alive).select("email", F.col("id").alias("contact_id"), "born")
-        loads = self.survivors.drop("load_id").join(ids, "email").where("born <= t")
-        codes = self.states.select(F.col("id").alias("state_id"), "code")
-        by_code = self.cities.join(codes, "state_id").select(F.col("name").alias("city"), F.col("code").alias("state"), "id", "born", "gone")
-        placed = _held(loads.select("contact_id", "t", "address", "zip", "city", "state"), by_code, ["city", "state"])
-        in_city = _held(self.city_calls, self.cities, ["name", "state_id"]).select("seq", "held", F.col("state_id").isNull().alias("unknown"))
-        called = self.addressed.where("contact_id is not null").join(in_city, "seq", "left").where("unknown is null or not unknown")
-        address = _union(
-            placed.select("contact_id", "t", lasting(F.col("held")).alias("city_id"), null_if_empty("address").alias("address"), null_if_empty("zip").alias("zip")),
-            called.select("contact_id", "t", lasting(F.col("held")).alias("city_id"), "address", "zip"),
-        )
+        loads = self._loaded()
+        address = self._address_writes(loads).select("contact_id", "t", lasting(F.col("held")).alias("city_id"), "address", "zip")
         gone_cities = self.cities.where(~alive).select(F.col("id").alias("city_id"), F.lit(True).alias("_lost"))
         was = self.start.addresses.join(gone_cities, "city_id", "left").withColumn("city_id", F.when(F.col("_lost").isNull(), F.col("city_id")))
-        kinds = F.explode(F.array(*[F.struct(F.lit(kind).alias("kind"), F.col(c).alias("number")) for c, kind in PHONE_KINDS]))
-        phone = loads.select("contact_id", "t", kinds.alias("p")).select("contact_id", "t", "p.*").where(has_text("number")).unionByName(
-            self.children.where("route = 'POST /phones' and contact_id is not null").select("contact_id", "t", "kind", "number"))
+        phone = self._phone_writes(loads).drop("email")
         named = self.calls.where((F.col("route") == "POST /states") & F.col("valid")).groupBy("code").agg(F.max("t").alias("t"), F.max_by("name", "t").alias("last"))
         states = kept(self.states, "state_id").join(named, "code", "left").join(self.start.states.select("state_id", "name"), "state_id", "left")
         departments = self.departments.select("name", F.col("id").alias("department_id"), "born", "gone")
@@ -280,3 +310,28 @@ def rebuild_directory(
     calls.write.parquet(os.path.join(run_dir, "rejected_calls"))
     orders.write.parquet(os.path.join(run_dir, "removals"))
     return Directory.read(spark, os.path.join(run_dir, "tables"))
+
+
+def lost_edits(contact_rows: DataFrame, api_calls: DataFrame, start: Directory) -> DataFrame:
+    """Edits made by calls that the next write to the same field, a load, replaced by another value.
+
+    Returns (seq, field, email, load_id, edited, loaded): the call, the field of the
+    flat view or the kind of phone, the contact, the load, and both values. Removals
+    are left out of account; refused loads and rejected calls write nothing.
+
+    What a load replaced is the last write before it, a running maximum over the
+    writes to the field. So no contact's writes are gathered in one task, however
+    often it is edited.
+    """
+    nothing = start.contacts.sparkSession.createDataFrame([], "removal_id long, requested_at timestamp, entity string, entity_id long")
+    line = Timeline(contact_rows, api_calls, nothing, start)
+    writes = stored(line.field_writes().join(line.events.select("t", (F.col("kind") == 1).alias("edit"), "id"), "t"), "field-writes")
+    field = ["email", "fields"]
+    writes = writes.join(writes.where("edit").select(*field).distinct(), field, "left_semi")
+    # Each load is there twice: just before it writes, to ask for the last write, and as a write.
+    made = writes.select(*field, (F.col("t") * 2 + 1).alias("place"), F.struct("t", "edit", "id", "values").alias("write"))
+    asking = writes.where("not edit").select(*field, (F.col("t") * 2).alias("place"), F.col("id").alias("load_id"), F.col("values").alias("by_load"))
+    replaced = running_totals(made.unionByName(asking, allowMissingColumns=True), field, "place", "write", "last", F.max)
+    pairs = F.arrays_zip(F.col("fields").alias("field"), F.col("last.values").alias("edited"), F.col("by_load").alias("loaded"))
+    lost = replaced.where("load_id is not null and last.edit").select(F.col("last.id").alias("seq"), "email", "load_id", F.inline(pairs).alias("field", "edited", "loaded"))
+    return lost.where("not (edited <=> loaded)").select("seq", "field", "email", "load_id", "edited", "loaded")

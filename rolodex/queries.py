@@ -401,6 +401,11 @@ def rebuild_directory(spark: SparkSession, data_dir: str) -> DataFrame:
     ))
 
 
+def lost_edits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Edits made by calls that a later staging load overwrote with another value."""
+    return timeline.lost_edits(contact_rows(spark, data_dir), api_calls(spark, data_dir), snapshot(spark, data_dir))
+
+
 # Export
 
 def export_directory_json(spark: SparkSession, data_dir: str) -> DataFrame:

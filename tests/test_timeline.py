@@ -10,7 +10,7 @@ import random
 import pytest
 
 from rolodex.model import STAGING_COLUMNS, Directory
-from rolodex.plans.timeline import rebuild_directory
+from rolodex.plans.timeline import lost_edits, rebuild_directory
 from rolodex.runtime import new_folder
 
 DAY = dt.datetime(2025, 1, 1)
@@ -212,3 +212,49 @@ def test_bulk_equals_one_by_one(spark, seed):
     made, want = _tables(read), _tables(one)
     for name in want:
         assert made[name] == want[name], name
+
+
+def _shown(d, email):
+    """The fields of the first contact with this email, as the flat view and its phones show them."""
+    i = d.find(d.contacts, email=email)
+    if i is None:
+        return {}
+    c, name = d.contacts[i], lambda table, k: table[k]["name"] if k in table else None
+    city, address, zip_ = d.addresses.get(i, (None, None, None))
+    state = d.states.get(d.cities[city]["state"], {}).get("code") if city else None
+    return {
+        "first_name": c["first"], "last_name": c["last"], "company": name(d.companies, c["company"]), "department": name(d.departments, c["department"]),
+        "address": address, "zip": zip_, "city": name(d.cities, city), "state": state, "principal": d.phones.get((i, "principal")),
+    }
+
+
+def test_edits_lost_to_loads(spark):
+    draw = random.Random(3)
+    one, last, want, loads, calls = OneByOne(), {}, set(), [], []
+    written = {"/contacts": ["first_name", "last_name", "company", "department"], "/addresses": ["address", "zip", "city", "state"], "/phones": ["principal"]}
+    for kind, i, day, what in _events(draw, 300):
+        at = DAY + dt.timedelta(days=day)
+        if kind == "load":
+            one.load(at, what)
+            loads += [(i, line, at, *[r[c] for c in STAGING_COLUMNS]) for line, r in enumerate(what)]
+            people = [r for r in what if r["email"]]
+            for r in people if all(r["first_name"] for r in people) else []:
+                now = _shown(one, r["email"])
+                for field in [f for fields in written.values() for f in fields if f != "principal" or r["phone1"]]:
+                    seq, edited = last.pop((r["email"], field), (None, None))
+                    if seq and edited != now[field]:
+                        want.add((seq, field, r["email"], i, edited, now[field]))
+        elif kind == "call":
+            path, body = what[0], what[1] | ({"kind": "principal"} if what[0] == "/phones" else {})
+            calls.append((i, at, "POST", path, None, json.dumps(body)))
+            if not one.call(at, path, body):
+                now = _shown(one, body.get("email"))
+                last |= {(body["email"], field): (i, now[field]) for field in written.get(path, [])}
+    d = Directory.empty(spark)
+    d = d.replace(**{name: spark.createDataFrame(rows, d.table(name).schema) for name, rows in START.items()})
+    got = lost_edits(
+        spark.createDataFrame(loads, "load_id long, line_no long, received_at timestamp, " + ", ".join(f"{c} string" for c in STAGING_COLUMNS)),
+        spark.createDataFrame(calls, "seq long, received_at timestamp, method string, path string, query string, body string"), d,
+    ).collect()
+    assert {tuple(r) for r in got} == want and len(got) == len(want)
+    assert {r[1] for r in want} >= {"last_name", "company", "address", "city", "principal"}
