@@ -108,6 +108,41 @@ def integrity_violations(d: Directory) -> DataFrame:
     return audit_directory(d).filter(F.col("violations") > 0)
 
 
+def violations_over_time(versions: dict[str, DataFrame], first: int, last: int) -> DataFrame:
+    """(step, rule, table_name, constraint_name, violations): what `integrity_violations` finds in the directory after each load.
+
+    `versions` has every version of each table's rows, with the loads `since` which and
+    `until` which it holds. Rows stay once they are there, so only versions that break a
+    rule at some time are followed over the loads `first` to `last`.
+    """
+    def after_loads(df: DataFrame, *columns: str) -> DataFrame:
+        begin, end = F.greatest("since", F.lit(first)), F.least(F.col("until") - 1, F.lit(last))
+        return df.where(begin <= end).select(*columns, F.explode(F.sequence(begin, end)).alias("step"))
+
+    def found(rule: str, table: str, name: str, steps: DataFrame, n=F.count(F.lit(1))) -> DataFrame:
+        labels = [F.lit(v).alias(c) for v, c in ((rule, "rule"), (f"dir_{table}", "table_name"), (name, "constraint_name"))]
+        return steps.groupBy("step").agg(n.alias("violations")).select("step", *labels, "violations")
+
+    parts = [found("state_code", "states", "code", after_loads(versions["states"].where(~is_state_code("code"))))]
+    for table in TABLES:
+        rows = versions[table]
+        parts += [found("not_null", table, c, after_loads(rows.where(F.col(c).isNull()))) for c in REQUIRED_COLUMNS[table]]
+        for key in UNIQUE_KEYS[table]:
+            held = rows.select(*key, "since", "until").dropna(subset=key)
+            # The versions of one row follow each other without a gap; those of several rows overlap.
+            shared = held.groupBy(*key).agg(
+                F.sum(F.col("until").cast("decimal(38,0)") - F.col("since")).alias("held"), (F.max("until") - F.min("since")).alias("span"),
+            ).where("held > span").select(*key)
+            copies = after_loads(held.join(shared, key, "left_semi"), *key).groupBy(*key, "step").agg(F.count(F.lit(1)).alias("copies"))
+            parts.append(found("unique", table, ",".join(key), copies.where("copies > 1"), F.sum(F.col("copies") - 1)))
+    for child, col, parent, pcol in FOREIGN_KEYS:
+        refs = versions[child].where(F.col(col).isNotNull()).groupBy(F.col(col).alias("id"), "since", "until").agg(F.count(F.lit(1)).alias("n"))
+        born = versions[parent].groupBy(F.col(pcol).alias("id")).agg(F.min("since").alias("born"))
+        lacking = refs.join(born, "id", "left").withColumn("until", F.least("until", "born")).where("since < until")
+        parts.append(found("foreign_key", child, col, after_loads(lacking, "n"), F.sum("n")))
+    return _union(parts)
+
+
 # Reference SQL (DuckDB, snapshot tables as views named dir_<table>), built from the
 # same key declarations as the checks.
 

@@ -6,7 +6,7 @@ shuffling and a hot email or a very large load never sits in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rolodex.functions.text import is_blank, is_clean_state, trim_spaces
@@ -18,16 +18,19 @@ TOP_DUPLICATES = 5
 EMAIL_SKETCH_RSD = 0.01
 
 
-def staging_count(rows: DataFrame) -> DataFrame:
-    """Number of raw rows, repeats and NULL fields included."""
-    return rows.agg(F.count(F.lit(1)).alias("staging_rows"))
+def staging_count(rows: DataFrame, *by: str) -> DataFrame:
+    """Number of raw rows, repeats and NULL fields included; of each load, if `by` names its column."""
+    return rows.groupBy(*by).agg(F.count(F.lit(1)).alias("staging_rows"))
 
 
-def duplicate_emails(rows: DataFrame) -> DataFrame:
-    """The five most repeated raw emails (no trim, case kept, NULL is a group)."""
-    groups = rows.groupBy("email").agg(F.count(F.lit(1)).alias("c")).filter(F.col("c") > 1)
-    top = groups.orderBy(F.col("c").desc(), F.col("email").asc_nulls_last()).limit(TOP_DUPLICATES)
-    return rank_rows(top, [F.col("c").desc(), F.col("email").asc_nulls_last()], "position").select(
+def duplicate_emails(rows: DataFrame, *by: str) -> DataFrame:
+    """The five most repeated raw emails (no trim, case kept, NULL is a group); of each load, if `by` names its column."""
+    groups = rows.groupBy(*by, "email").agg(F.count(F.lit(1)).alias("c")).filter(F.col("c") > 1)
+    order = [F.col("c").desc(), F.col("email").asc_nulls_last()]
+    if by:  # Spark takes the first rows of each load in every task before it brings them together
+        ranked = groups.withColumn("position", F.row_number().over(Window.partitionBy(*by).orderBy(*order)))
+        return ranked.where(F.col("position") <= TOP_DUPLICATES).select(*by, "position", "email", "c")
+    return rank_rows(groups.orderBy(*order).limit(TOP_DUPLICATES), order, "position").select(
         F.col("position").cast("int").alias("position"), "email", "c"
     )
 

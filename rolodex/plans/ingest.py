@@ -1,15 +1,17 @@
-"""Bulk ingest jobs: apply staging batches to the directory, one batch at a time.
-
-A batch is all or nothing. Each applied batch's eight tables are written to a
-new folder under the run folder and read back before the next batch, which
-cuts the plan's lineage and leaves every earlier state readable. A manifest
-row written after the eight tables marks the batch as done, so a restarted run
-skips finished batches and never applies one twice.
+"""Bulk ingest jobs: apply staging batches to the directory in order.
+
+A batch is all or nothing. All batches are merged together, with the result that
+they have one after another: a large part of the time of a batch applied alone is
+the planning of its many small jobs. Then each applied batch's eight tables are
+written to a new folder under the run folder, which leaves every state readable. A
+manifest row written after the eight tables marks the batch as done, so a restarted
+run goes on from the last written batch and never applies one twice.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import functools
 import json
 import logging
 import os
@@ -17,20 +19,24 @@ import uuid
 from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rolodex.model import STAGING_COLUMNS, Directory
-from rolodex.operators.integrity import integrity_violations
-from rolodex.operators.load import LoadRefused, apply_batch
+from rolodex.operators.integrity import violations_over_time
+from rolodex.operators.load import apply_batch
 from rolodex.operators.lookups import contacts_flat
-from rolodex.operators.profile import contact_count_line, duplicate_emails, staging_count
+from rolodex.operators.profile import CONTACT_COUNT_LABEL, duplicate_emails, staging_count
 from rolodex.operators.survivorship import SURVIVORS_SQL, survivors
-from rolodex.runtime import cache_scope, remember, stored
+from rolodex.plans.versions import directory_after, read_versions, write_versions
+from rolodex.runtime import at_once, remember, stored
 from rolodex.sources.csv_upload import csv_scan, file_lines
 
 DEFAULT_RUN_TS = dt.datetime(2027, 1, 1, tzinfo=dt.timezone.utc)
 
+#: Directories written at the same time. A run that stops loses no more than these.
+WRITTEN_TOGETHER = 8
+
 _log = logging.getLogger("rolodex.ingest")
 
 
@@ -46,6 +52,7 @@ class BatchReport:
     created: int = 0
     updated: int = 0
     folder: str | None = None
+    versions: str | None = None
     run_ts: dt.datetime | None = None
 
 
@@ -68,8 +75,8 @@ def read_manifest(spark: SparkSession, run_dir: str) -> list[dict]:
     return sorted((r.asDict() for r in done), key=lambda r: r["step"])
 
 
-def _write_manifest(spark: SparkSession, run_dir: str, entry: dict) -> None:
-    df = spark.createDataFrame([json.dumps(entry)], "string").toDF("value")
+def _write_manifest(spark: SparkSession, run_dir: str, entries: list[dict]) -> None:
+    df = spark.createDataFrame([json.dumps(e) for e in entries], "string").toDF("value")
     df.coalesce(1).write.mode("append").text(os.path.join(run_dir, "manifest"))
 
 
@@ -79,136 +86,144 @@ def apply_batches(
     batches: list[tuple[str, DataFrame, dt.datetime]],
     run_dir: str,
     log=_log.info,
-    staging_dir: str | None = None,
+) -> tuple[Directory, list[BatchReport]]:
+    """Apply batches (name, staging rows, run_ts) in the given order from `start`, as `apply_staged` does."""
+    rows = [rows.select(*STAGING_COLUMNS, F.lit(name).alias("batch")) for name, rows, _ in batches]
+    staged = functools.reduce(DataFrame.unionByName, rows)
+    return apply_staged(spark, start, staged, [(name, run_ts, None) for name, _, run_ts in batches], run_dir, log)
+
+
+def _profiles(staged: DataFrame, chosen: DataFrame) -> dict[int, dict]:
+    """By step: number of rows, most repeated emails, and why the batch is refused if it is."""
+    nameless = chosen.where("first_name is null or last_name is null").groupBy("step").agg(F.min("email").alias("email"))
+    counts, repeated, refused = at_once(staging_count(staged, "step").collect, duplicate_emails(staged, "step").collect, nameless.collect)
+    out = {r["step"]: {"staging_rows": r["staging_rows"], "duplicate_emails": []} for r in counts}
+    for r in sorted(repeated, key=lambda r: r["position"]):
+        out[r["step"]]["duplicate_emails"].append((r["position"], r["email"], r["c"]))
+    for r in refused:
+        out[r["step"]]["reason"] = f"survivor without first or last name: {r['email']!r}"
+    return out
+
+
+def apply_staged(
+    spark: SparkSession,
+    start: Directory,
+    staged: DataFrame,
+    batches: list[tuple[str, dt.datetime | None, str | None]],
+    run_dir: str,
+    log=_log.info,
     first_step: int = 0,
 ) -> tuple[Directory, list[BatchReport]]:
     """Apply batches in the given order from `start`, resuming a stopped run in `run_dir`.
 
-    Each batch is (name, staging rows, run_ts); rows of None stand for a
-    batch refused before staging, with its reason as run_ts. A refused batch
-    changes nothing and is recorded; later batches still apply. With
-    `staging_dir`, each batch's rows first replace the staging table there,
-    even when the batch is then refused.
+    `staged` has the staging columns and `batch`. Each batch is (name, run_ts,
+    reason); a reason stands for a batch refused before staging. A refused batch
+    changes nothing and is recorded; later batches still apply.
     """
     done = {m["batch"]: m for m in read_manifest(spark, run_dir)}
+    reports, todo = {}, []
     current = start
-    reports: list[BatchReport] = []
-    for step, (name, rows, run_ts) in enumerate(batches, start=first_step):
-        if name in done:
-            entry = done[name]
-            if entry["status"] == "applied":
-                current = Directory.read(spark, entry["folder"])
-            reports.append(BatchReport(
-                name, entry["status"] + " (resumed)", entry.get("staging_rows", 0), entry.get("duplicate_emails", []), entry.get("reason"),
-                entry.get("report"), created=entry.get("created", 0), updated=entry.get("updated", 0), folder=entry.get("folder"), run_ts=run_ts,
-            ))
-            continue
-        report = BatchReport(name, "applied", run_ts=run_ts)
-        if rows is None:
-            report.status, report.reason = "refused", str(run_ts)
-            log(f"{name}: refused: {run_ts}")
-            _write_manifest(spark, run_dir, {"step": step, "batch": name, "status": "refused", "reason": str(run_ts)})
-            reports.append(report)
+    for step, (name, run_ts, reason) in enumerate(batches, start=first_step):
+        if name not in done:
+            todo.append((step, name, run_ts, reason))
             continue
-        if staging_dir is not None:
-            rows.select(*STAGING_COLUMNS).write.mode("overwrite").parquet(staging_dir)
-            rows = spark.read.parquet(staging_dir)
-        with cache_scope():
-            staged = remember(rows.select(*STAGING_COLUMNS))
-            report.staging_rows = staging_count(staged).first()[0]
-            report.duplicate_emails = [tuple(r) for r in duplicate_emails(staged).collect()]
-            log(f"{name}: staging_rows={report.staging_rows} duplicate_emails={report.duplicate_emails}")
-            surv = remember(survivors(staged))
-            observed = Observation()
-            profile = {"staging_rows": report.staging_rows, "duplicate_emails": report.duplicate_emails}
-            try:
-                nxt = apply_batch(current, staged, surv, run_ts, observed)
-            except LoadRefused as err:
-                report.status, report.reason = "refused", str(err)
-                log(f"{name}: refused: {err}")
-                report.report = contact_count_line(current.contacts).first()[0]
-                _write_manifest(spark, run_dir, profile | {
-                    "step": step, "batch": name, "status": "refused", "reason": str(err), "report": report.report,
-                })
-                reports.append(report)
-                continue
-            # A new folder for each attempt: one that stopped halfway is never read or written again.
-            folder = os.path.join(run_dir, f"step-{step:06d}-{uuid.uuid4().hex}")
-            nxt.write(folder)
-            report.created, report.updated, report.folder = observed.get["created"], observed.get["updated"], folder
-        current = Directory.read(spark, folder)
-        report.violations = [tuple(r) for r in integrity_violations(current).collect()]
-        if report.violations:
-            log(f"{name}: integrity violations: {report.violations}")
-        report.report = contact_count_line(current.contacts).first()[0]
-        log(f"{name}: {report.report}")
-        _write_manifest(spark, run_dir, profile | {
-            "step": step, "batch": name, "status": "applied", "folder": folder, "report": report.report,
-            "created": report.created, "updated": report.updated,
-        })
-        reports.append(report)
-    return current, reports
-
-
-def staging_loads(contact_rows: DataFrame, by_load_dir: str) -> list[tuple[str, DataFrame, dt.datetime]]:
-    """Each load of the staging export once, in arrival order (ties by load id).
+        entry = done[name]
+        if entry["status"] == "applied":
+            current = Directory.read(spark, entry["folder"])
+        reports[step] = BatchReport(
+            name, entry["status"] + " (resumed)", entry.get("staging_rows") or 0, entry.get("duplicate_emails") or [], entry.get("reason"), entry.get("report"),
+            created=entry.get("created") or 0, updated=entry.get("updated") or 0, folder=entry.get("folder"), versions=entry.get("versions"), run_ts=run_ts,
+        )
+    if not todo:
+        return current, [reports[step] for step in sorted(reports)]
+
+    steps = spark.createDataFrame([(step, name, at) for step, name, at, reason in todo if reason is None], "step long, batch string, at timestamp")
+    staged = stored(staged.join(F.broadcast(steps.select("step", "batch")), "batch").select("step", *STAGING_COLUMNS), "staged")
+    chosen = survivors(staged.withColumnRenamed("step", "load_id"), per_load=True).withColumnRenamed("load_id", "step")
+    chosen = stored(chosen, "survivors")
+    profiles = _profiles(staged, chosen)
+    refused = [step for step, profile in profiles.items() if "reason" in profile]
+    accepted = ~F.col("step").isin(refused)
+    versions_dir = os.path.join(run_dir, f"versions-{uuid.uuid4().hex}")
+    write_versions(current, staged.where(accepted), chosen.where(accepted), steps.select("step", "at"), versions_dir)
+    versions = read_versions(spark, versions_dir)
+
+    changes = versions["contacts"].where("since >= 0").groupBy("since").agg(
+        F.count_if(F.col("born") == F.col("since")).alias("created"), F.count_if(F.col("born") < F.col("since")).alias("updated")
+    )
+    changes, found, contacts = at_once(changes.collect, violations_over_time(versions, todo[0][0], todo[-1][0]).collect, current.contacts.count)
+    changes, violations = {r["since"]: r for r in changes}, {}
+    for r in found:
+        violations.setdefault(r["step"], []).append(tuple(r)[1:])
+
+    for i in range(0, len(todo), WRITTEN_TOGETHER):
+        entries, writes = [], []
+        for step, name, run_ts, reason in todo[i : i + WRITTEN_TOGETHER]:
+            profile = profiles.get(step, {"staging_rows": 0, "duplicate_emails": []})
+            reason = reason or profile.get("reason")
+            report = reports[step] = BatchReport(name, "refused" if reason else "applied", run_ts=run_ts, reason=reason, **{k: profile[k] for k in ("staging_rows", "duplicate_emails")})
+            if not reason:
+                # A new folder for each attempt: one that stopped halfway is never read or written again.
+                report.folder, report.versions = os.path.join(run_dir, f"step-{step:06d}-{uuid.uuid4().hex}"), versions_dir
+                writes.append(functools.partial(directory_after(versions, step).write, report.folder))
+                report.violations = violations.get(step, [])
+                if step in changes:
+                    report.created, report.updated = changes[step]["created"], changes[step]["updated"]
+            contacts += report.created
+            report.report = f"{CONTACT_COUNT_LABEL}{contacts}"
+            entries.append({"step": step, "batch": name} | {
+                k: getattr(report, k) for k in ("status", "reason", "staging_rows", "duplicate_emails", "report", "created", "updated", "folder", "versions")
+            })
+        if writes:
+            at_once(*writes)
+        _write_manifest(spark, run_dir, entries)
+        for report in (reports[e["step"]] for e in entries):
+            log(f"{report.batch}: staging_rows={report.staging_rows} duplicate_emails={report.duplicate_emails}")
+            if report.reason:
+                log(f"{report.batch}: refused: {report.reason}")
+            if report.violations:
+                log(f"{report.batch}: integrity violations: {report.violations}")
+            log(f"{report.batch}: {report.report}")
+    last = max((step for step, report in reports.items() if report.folder), default=None)
+    return start if last is None else Directory.read(spark, reports[last].folder), [reports[step] for step in sorted(reports)]
+
+
+def ingest_staging_loads(
+    spark: SparkSession, contact_rows: DataFrame, snapshot: Directory, run_dir: str, log=_log.info
+) -> tuple[Directory, list[BatchReport]]:
+    """Apply every load of the staging export once, in arrival order (ties by load id), to the snapshot.
 
     A load delivered twice repeats every (load_id, line_no); one copy of each
-    line is kept. The deduplicated rows are written once, partitioned by
-    load, so each batch reads only its own partition instead of scanning the
-    whole export again; the write keeps the shuffle's hash partitioning, so a
-    very large load is still written by many tasks. Only the list of loads
-    reaches the driver.
+    line is kept. Only the list of loads reaches the driver.
     """
-    spark = contact_rows.sparkSession
-    (
-        contact_rows.dropDuplicates(["load_id", "line_no"])
-        .write.mode("overwrite").partitionBy("load_id").parquet(by_load_dir)
-    )
+    name = F.concat(F.lit("load-"), F.col("load_id"))
     loads = (
         contact_rows.groupBy("load_id").agg(F.min("received_at").alias("received_at"))
-        .orderBy("received_at", "load_id").collect()
+        .orderBy("received_at", "load_id").select(name.alias("batch"), "received_at").collect()
     )
-    staged = spark.read.schema(contact_rows.schema).parquet(by_load_dir)  # there is no file if the export is empty
-    out = []
-    for row in loads:
-        rows = staged.filter(F.col("load_id") == row["load_id"])
-        out.append((f"load-{row['load_id']}", rows, row["received_at"]))
-    return out
+    staged = contact_rows.dropDuplicates(["load_id", "line_no"]).withColumn("batch", name)
+    return apply_staged(spark, snapshot, staged, [(r["batch"], r["received_at"], None) for r in loads], run_dir, log)
 
 
-def ingest_staging_loads(
-    spark: SparkSession, contact_rows: DataFrame, snapshot: Directory, run_dir: str, log=_log.info
+def apply_uploads(
+    spark: SparkSession, csv_lines: DataFrame, start: Directory, run_dir: str, run_ts: dt.datetime, log=_log.info, first_step: int = 0,
 ) -> tuple[Directory, list[BatchReport]]:
-    """Apply every staging load once, in arrival order, to the snapshot."""
-    loads = staging_loads(contact_rows, os.path.join(run_dir, "staging-by-load"))
-    return apply_batches(spark, snapshot, loads, run_dir, log)
-
-
-def csv_batches(
-    csv_lines: DataFrame, run_ts: dt.datetime, parsed_dir: str
-) -> list[tuple[str, DataFrame | None, object]]:
     """Each upload as one batch in file name order; files with a bad record are refused whole.
 
-    The accepted records are parsed once and written to `parsed_dir`, so each
-    batch reads its file's rows instead of parsing all uploads again.
+    The records of every accepted file are first written as its staging table, which
+    is kept in `staging` under the run folder even when the batch is then refused.
     """
-    spark = csv_lines.sparkSession
     rows, refused = csv_scan(csv_lines)
-    refused = refused.collect()
-    rows.write.mode("overwrite").partitionBy("file_name").parquet(parsed_dir)
-    rows = spark.read.schema(rows.schema).parquet(parsed_dir)  # there is no file if all uploads are refused
-    files = [r["file_name"] for r in csv_lines.select("file_name").distinct().collect()]
-    bad = {r["file_name"]: r for r in refused}
-    out: list[tuple[str, DataFrame | None, object]] = []
-    for name in sorted(files):
-        if name in bad:
-            b = bad[name]
-            reason = f"record {b['record_no']} at line {b['line_no']} has {b['n_fields']} fields, not 11"
-            out.append((name, None, reason))
-        else:
-            out.append((name, rows.filter(F.col("file_name") == name), run_ts))
-    return out
+    reasons = {
+        r["file_name"]: f"record {r['record_no']} at line {r['line_no']} has {r['n_fields']} fields, not {len(STAGING_COLUMNS)}"
+        for r in refused.collect()
+    }
+    files = sorted(r["file_name"] for r in csv_lines.select("file_name").distinct().collect())
+    staging = os.path.join(run_dir, "staging", uuid.uuid4().hex)
+    rows.write.partitionBy("file_name").parquet(staging)
+    staged = spark.read.schema(rows.schema).parquet(staging)  # there is no file if all uploads are refused
+    batches = [(name, run_ts, reasons.get(name)) for name in files]
+    return apply_staged(spark, start, staged.withColumnRenamed("file_name", "batch"), batches, run_dir, log, first_step)
 
 
 def ingest_csv_files(
@@ -216,8 +231,7 @@ def ingest_csv_files(
     run_ts: dt.datetime = DEFAULT_RUN_TS, log=_log.info,
 ) -> tuple[Directory, list[BatchReport]]:
     """Apply each CSV upload as one batch, in file name order, to the snapshot."""
-    batches = csv_batches(csv_lines, run_ts, os.path.join(run_dir, "parsed"))
-    return apply_batches(spark, snapshot, batches, run_dir, log, staging_dir=os.path.join(run_dir, "staging"))
+    return apply_uploads(spark, csv_lines, snapshot, run_dir, run_ts, log)
 
 
 def replace_directory(

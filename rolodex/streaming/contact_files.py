@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from rolodex.model import Directory
-from rolodex.plans.ingest import DEFAULT_RUN_TS, apply_batches, csv_batches, read_manifest
+from rolodex.plans.ingest import DEFAULT_RUN_TS, apply_uploads, read_manifest
 
 CSV_LINES_SCHEMA = StructType([
     StructField("file_name", StringType()),
@@ -50,14 +50,9 @@ def stream_contact_files(
     """
     def apply(batch: DataFrame, batch_id: int) -> None:
         state, entries = current_state(spark, run_dir, snapshot)
-        done = {e["batch"] for e in entries}
         lines = batch.persist()
-        batches = [
-            b for b in csv_batches(lines, run_ts, os.path.join(run_dir, f"parsed-{batch_id:06d}"))
-            if b[0] not in done
-        ]
-        apply_batches(spark, state, batches, run_dir, log, staging_dir=os.path.join(run_dir, "staging"),
-                      first_step=len(entries))
+        done = spark.createDataFrame([(e["batch"],) for e in entries], "file_name string")
+        apply_uploads(spark, lines.join(F.broadcast(done), "file_name", "left_anti"), state, run_dir, run_ts, log, first_step=len(entries))
         lines.unpersist()
 
     stream = (
