@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import functools
 import os
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -12,6 +11,7 @@ from rolodex.model import Directory
 from rolodex.operators.lookups import FLAT_COLUMNS, contacts_flat
 from rolodex.operators.survivorship import survivors
 from rolodex.plans.ingest import ingest_staging_loads
+from rolodex.plans.versions import read_versions
 from rolodex.sources.csv_upload import csv_scan
 
 _REPORT = "load_id long, position long, staging_rows long, applied boolean, created long, updated long, report string"
@@ -47,33 +47,33 @@ def contact_history(spark: SparkSession, contact_rows: DataFrame, snapshot: Dire
     The last version has no end.
 
     Loads add companies, departments, cities and states but never rename them, so one
-    flat view over the contacts and addresses of all states, each with its load, needs
-    the last names only. Of a state, just the contacts that its load stamped are read.
+    flat view over the contacts and addresses that the loads wrote, each with its load,
+    needs the last names only.
     """
     final, reports = ingest_staging_loads(spark, contact_rows, snapshot, run_dir)
-    load_type = "struct<position:int,load_id:long,at:timestamp>"
-    states = [(snapshot, F.lit(None).cast(load_type), F.lit(True))]
-    for position, r in enumerate(reports, 1):
-        if r.folder:
-            at = F.lit(r.run_ts).cast("timestamp")
-            load = F.struct(F.lit(position).alias("position"), F.lit(int(r.batch.removeprefix("load-"))).cast("long").alias("load_id"), at.alias("at"))
-            states.append((Directory.read(spark, r.folder), load.cast(load_type), F.col("updated_at") == at))
-
-    # Each contact of each state gets an id of its own, so that the flat view can be taken of all at once.
-    key = F.struct("contact_id", F.coalesce("load.position", F.lit(0)).alias("position"))
-    contacts = functools.reduce(DataFrame.unionByName, [d.contacts.where(changed).withColumn("load", load) for d, load, changed in states])
-    addresses = functools.reduce(DataFrame.unionByName, [d.addresses.withColumn("load", load) for d, load, _ in states])
-    contacts = contacts.withColumn("_state", key)
+    applied = [(step, int(r.batch.removeprefix("load-")), r.run_ts, r.versions) for step, r in enumerate(reports) if r.folder]
+    contacts = snapshot.contacts.withColumn("step", F.lit(-1).cast("long"))
+    addresses = snapshot.addresses.withColumn("step", F.lit(-1).cast("long"))
+    for folder in sorted({versions for *_, versions in applied}):  # one, unless the run was stopped and resumed
+        written = read_versions(spark, folder)
+        in_run = F.col("since").isin([step for step, *_, versions in applied if versions == folder])
+        contacts = contacts.unionByName(written["contacts"].where(in_run).withColumnRenamed("since", "step").select(contacts.columns))
+        addresses = addresses.unionByName(written["addresses"].where(in_run).withColumnRenamed("since", "step").select(addresses.columns))
+    loads = spark.createDataFrame([a[:3] for a in applied], "step long, load_id long, at timestamp")
+
+    # Each version of a contact gets an id of its own, so that the flat view can be taken of all at once.
+    key = F.struct("contact_id", "step")
+    contacts = contacts.join(F.broadcast(loads), "step", "left").withColumn("_state", key)
     flat = contacts_flat(final.replace(contacts=contacts.withColumn("contact_id", F.col("_state")), addresses=addresses.withColumn("contact_id", key)))
-    flat = flat.withColumnRenamed("contact_id", "_state").join(contacts.select("_state", "contact_id", "load", "updated_at"), "_state")
+    flat = flat.withColumnRenamed("contact_id", "_state").join(contacts.select("_state", "contact_id", "load_id", "at", "updated_at"), "_state")
 
     # A contact has one row for each load at most.
-    in_order = Window.partitionBy("contact_id").orderBy("_state.position")
+    in_order = Window.partitionBy("contact_id").orderBy("_state.step")
     values = F.struct(*FLAT_COLUMNS[1:])
     versions = flat.withColumn("_before", F.lag(values).over(in_order)).where(~values.eqNullSafe(F.col("_before")))
-    since = F.coalesce("load.at", "updated_at")
+    since = F.coalesce("at", "updated_at")
     return versions.select(
-        "contact_id", F.row_number().over(in_order).cast("long").alias("version"), "load.load_id",
+        "contact_id", F.row_number().over(in_order).cast("long").alias("version"), "load_id",
         since.alias("valid_from"), F.lead(since).over(in_order).alias("valid_to"), *FLAT_COLUMNS[1:],
     )
 
