@@ -91,7 +91,11 @@ def final_result(spark: SparkSession, run_dir: str, snapshot: Directory) -> tupl
 def stream_api_writes(
     spark: SparkSession, landing_dir: str, snapshot: Directory, run_dir: str, run_ts: dt.datetime,
 ) -> tuple[Directory, DataFrame]:
-    """Apply every call landed in `landing_dir`; returns the final directory and per-call outcomes."""
+    """Apply every call landed in `landing_dir`; returns the final directory and per-call outcomes.
+
+    All calls that landed since the last run are one micro-batch, in however many files
+    they were written: each micro-batch costs a replay and eight tables.
+    """
     log_dir = os.path.join(run_dir, "log")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
@@ -127,7 +131,7 @@ def stream_api_writes(
             "parent": ROOT if base is None else base["state"], "max_seq": covered, "last_arrived": max_new,
         })
 
-    stream = spark.readStream.schema(API_CALLS_SCHEMA).option("maxFilesPerTrigger", 1).parquet(landing_dir)
+    stream = spark.readStream.schema(API_CALLS_SCHEMA).parquet(landing_dir)
     query = (
         stream.writeStream.foreachBatch(apply)
         .option("checkpointLocation", os.path.join(run_dir, "stream-checkpoint"))

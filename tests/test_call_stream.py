@@ -41,6 +41,15 @@ def test_late_calls_and_a_restart(spark, tmp_path):
     assert sorted(map(tuple, outcomes.collect())) == sorted(map(tuple, expected.outcomes.collect()))
 
 
+def test_files_that_landed_together_are_one_micro_batch(spark, tmp_path):
+    landing, run_dir = str(tmp_path / "landing"), str(tmp_path / "run")
+    calls = spark.createDataFrame([_call(s, "Co") for s in range(1, 7)], api_writes.API_CALLS_SCHEMA)
+    calls.repartition(3).write.parquet(os.path.join(landing, "arrival-0"))
+    _, outcomes = api_writes.stream_api_writes(spark, os.path.join(landing, "*"), Directory.empty(spark), run_dir, TS)
+    assert outcomes.count() == 6
+    assert spark.read.json(os.path.join(run_dir, "manifest")).count() == 1
+
+
 def test_outcomes_are_one_scan_after_many_micro_batches(spark, tmp_path):
     run_dir = str(tmp_path)
     entries = []
