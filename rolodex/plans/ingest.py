@@ -6,6 +6,9 @@ the planning of its many small jobs. Then each applied batch's eight tables are
 written to a new folder under the run folder, which leaves every state readable. A
 manifest row written after the eight tables marks the batch as done, so a restarted
 run goes on from the last written batch and never applies one twice.
+
+Jobs that only ask what the batches did keep the merge alone: it holds every state, and
+a later ingest over the same run folder writes the tables from it.
 """
 
 from __future__ import annotations
@@ -72,7 +75,9 @@ def read_manifest(spark: SparkSession, run_dir: str) -> list[dict]:
         if err.getCondition() != "PATH_NOT_FOUND":
             raise
         return []
-    return sorted((r.asDict() for r in done), key=lambda r: r["step"])
+    # A batch has a second entry if its tables were written after the merge was noted.
+    entries = {r["step"]: r.asDict() for r in sorted(done, key=lambda r: (r["step"], "folder" in r and r["folder"] is not None))}
+    return list(entries.values())
 
 
 def _write_manifest(spark: SparkSession, run_dir: str, entries: list[dict]) -> None:
@@ -80,6 +85,26 @@ def _write_manifest(spark: SparkSession, run_dir: str, entries: list[dict]) -> N
     df.coalesce(1).write.mode("append").text(os.path.join(run_dir, "manifest"))
 
 
+def directory_of(spark: SparkSession, entry: dict) -> Directory:
+    """The directory after an applied batch of the manifest."""
+    if entry.get("folder"):
+        return Directory.read(spark, entry["folder"])
+    return directory_after(read_versions(spark, entry["versions"]), entry["step"])
+
+
+def _write_directories(spark: SparkSession, run_dir: str, entries: list[dict]) -> None:
+    """Write the eight tables after each applied batch to a new folder, and note it in the batch's entry."""
+    merged = {folder: read_versions(spark, folder) for folder in {e["versions"] for e in entries if e["status"] == "applied"}}
+    writes = []
+    for entry in entries:
+        if entry["status"] == "applied":
+            # A new folder for each attempt: one that stopped halfway is never read or written again.
+            entry["folder"] = os.path.join(run_dir, f"step-{entry['step']:06d}-{uuid.uuid4().hex}")
+            writes.append(functools.partial(directory_after(merged[entry["versions"]], entry["step"]).write, entry["folder"]))
+    if writes:
+        at_once(*writes)
+
+
 def apply_batches(
     spark: SparkSession,
     start: Directory,
@@ -113,27 +138,34 @@ def apply_staged(
     run_dir: str,
     log=_log.info,
     first_step: int = 0,
+    write_tables: bool = True,
 ) -> tuple[Directory, list[BatchReport]]:
     """Apply batches in the given order from `start`, resuming a stopped run in `run_dir`.
 
     `staged` has the staging columns and `batch`. Each batch is (name, run_ts,
     reason); a reason stands for a batch refused before staging. A refused batch
-    changes nothing and is recorded; later batches still apply.
+    changes nothing and is recorded; later batches still apply. Without `write_tables`
+    the merge is kept but not the eight tables after each batch.
     """
-    done = {m["batch"]: m for m in read_manifest(spark, run_dir)}
-    reports, todo = {}, []
-    current = start
+    manifest = read_manifest(spark, run_dir)
+    unwritten = [m for m in manifest if m["status"] == "applied" and not m.get("folder")] if write_tables else []
+    for i in range(0, len(unwritten), WRITTEN_TOGETHER):
+        _write_directories(spark, run_dir, unwritten[i : i + WRITTEN_TOGETHER])
+        _write_manifest(spark, run_dir, unwritten[i : i + WRITTEN_TOGETHER])
+    done = {m["batch"]: m for m in manifest}
+    reports, todo, last = {}, [], None
     for step, (name, run_ts, reason) in enumerate(batches, start=first_step):
         if name not in done:
             todo.append((step, name, run_ts, reason))
             continue
         entry = done[name]
         if entry["status"] == "applied":
-            current = Directory.read(spark, entry["folder"])
+            last = entry
         reports[step] = BatchReport(
             name, entry["status"] + " (resumed)", entry.get("staging_rows") or 0, entry.get("duplicate_emails") or [], entry.get("reason"), entry.get("report"),
             created=entry.get("created") or 0, updated=entry.get("updated") or 0, folder=entry.get("folder"), versions=entry.get("versions"), run_ts=run_ts,
         )
+    current = start if last is None else directory_of(spark, last)
     if not todo:
         return current, [reports[step] for step in sorted(reports)]
 
@@ -157,16 +189,13 @@ def apply_staged(
         violations.setdefault(r["step"], []).append(tuple(r)[1:])
 
     for i in range(0, len(todo), WRITTEN_TOGETHER):
-        entries, writes = [], []
+        entries = []
         for step, name, run_ts, reason in todo[i : i + WRITTEN_TOGETHER]:
             profile = profiles.get(step, {"staging_rows": 0, "duplicate_emails": []})
             reason = reason or profile.get("reason")
             report = reports[step] = BatchReport(name, "refused" if reason else "applied", run_ts=run_ts, reason=reason, **{k: profile[k] for k in ("staging_rows", "duplicate_emails")})
             if not reason:
-                # A new folder for each attempt: one that stopped halfway is never read or written again.
-                report.folder, report.versions = os.path.join(run_dir, f"step-{step:06d}-{uuid.uuid4().hex}"), versions_dir
-                writes.append(functools.partial(directory_after(versions, step).write, report.folder))
-                report.violations = violations.get(step, [])
+                report.versions, report.violations = versions_dir, violations.get(step, [])
                 if step in changes:
                     report.created, report.updated = changes[step]["created"], changes[step]["updated"]
             contacts += report.created
@@ -174,27 +203,30 @@ def apply_staged(
             entries.append({"step": step, "batch": name} | {
                 k: getattr(report, k) for k in ("status", "reason", "staging_rows", "duplicate_emails", "report", "created", "updated", "folder", "versions")
             })
-        if writes:
-            at_once(*writes)
+        if write_tables:
+            _write_directories(spark, run_dir, entries)
         _write_manifest(spark, run_dir, entries)
-        for report in (reports[e["step"]] for e in entries):
+        for entry in entries:
+            report = reports[entry["step"]]
+            report.folder = entry["folder"]
+            if not report.reason:
+                last = entry
             log(f"{report.batch}: staging_rows={report.staging_rows} duplicate_emails={report.duplicate_emails}")
             if report.reason:
                 log(f"{report.batch}: refused: {report.reason}")
             if report.violations:
                 log(f"{report.batch}: integrity violations: {report.violations}")
             log(f"{report.batch}: {report.report}")
-    last = max((step for step, report in reports.items() if report.folder), default=None)
-    return start if last is None else Directory.read(spark, reports[last].folder), [reports[step] for step in sorted(reports)]
+    return start if last is None else directory_of(spark, last), [reports[step] for step in sorted(reports)]
 
 
 def ingest_staging_loads(
-    spark: SparkSession, contact_rows: DataFrame, snapshot: Directory, run_dir: str, log=_log.info
+    spark: SparkSession, contact_rows: DataFrame, snapshot: Directory, run_dir: str, log=_log.info, write_tables: bool = True
 ) -> tuple[Directory, list[BatchReport]]:
     """Apply every load of the staging export once, in arrival order (ties by load id), to the snapshot.
 
     A load delivered twice repeats every (load_id, line_no); one copy of each
-    line is kept. Only the list of loads reaches the driver.
+    line is kept. Only the list of loads reaches the driver. `write_tables` is that of `apply_staged`.
     """
     name = F.concat(F.lit("load-"), F.col("load_id"))
     loads = (
@@ -202,7 +234,7 @@ def ingest_staging_loads(
         .orderBy("received_at", "load_id").select(name.alias("batch"), "received_at").collect()
     )
     staged = contact_rows.dropDuplicates(["load_id", "line_no"]).withColumn("batch", name)
-    return apply_staged(spark, snapshot, staged, [(r["batch"], r["received_at"], None) for r in loads], run_dir, log)
+    return apply_staged(spark, snapshot, staged, [(r["batch"], r["received_at"], None) for r in loads], run_dir, log, write_tables=write_tables)
 
 
 def apply_uploads(

@@ -22,11 +22,11 @@ def load_reports(spark: SparkSession, contact_rows: DataFrame, snapshot: Directo
 
     Returns (load_id, position, staging_rows, applied, created, updated, report): the
     load's place in the order of application, its rows, the contacts it added and
-    overwrote, and the count of contacts after it. The counts are taken while the
-    contacts are written. `run_dir` keeps the report in `reports` and the most
-    repeated emails of each load in `duplicate_emails`.
+    overwrote, and the count of contacts after it. `run_dir` keeps the report in
+    `reports`, the most repeated emails of each load in `duplicate_emails`, and the
+    merged versions of all rows, but no copy of the directory for each load.
     """
-    _, reports = ingest_staging_loads(spark, contact_rows, snapshot, run_dir)
+    _, reports = ingest_staging_loads(spark, contact_rows, snapshot, run_dir, write_tables=False)
     ids = [int(r.batch.removeprefix("load-")) for r in reports]
     rows = [
         (load, position, r.staging_rows, r.status.startswith("applied"), r.created, r.updated, r.report)
@@ -50,8 +50,8 @@ def contact_history(spark: SparkSession, contact_rows: DataFrame, snapshot: Dire
     flat view over the contacts and addresses that the loads wrote, each with its load,
     needs the last names only.
     """
-    final, reports = ingest_staging_loads(spark, contact_rows, snapshot, run_dir)
-    applied = [(step, int(r.batch.removeprefix("load-")), r.run_ts, r.versions) for step, r in enumerate(reports) if r.folder]
+    final, reports = ingest_staging_loads(spark, contact_rows, snapshot, run_dir, write_tables=False)
+    applied = [(step, int(r.batch.removeprefix("load-")), r.run_ts, r.versions) for step, r in enumerate(reports) if r.versions]
     contacts = snapshot.contacts.withColumn("step", F.lit(-1).cast("long"))
     addresses = snapshot.addresses.withColumn("step", F.lit(-1).cast("long"))
     for folder in sorted({versions for *_, versions in applied}):  # one, unless the run was stopped and resumed

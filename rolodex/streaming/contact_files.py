@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from rolodex.model import Directory
-from rolodex.plans.ingest import DEFAULT_RUN_TS, apply_uploads, read_manifest
+from rolodex.plans.ingest import DEFAULT_RUN_TS, apply_uploads, directory_of, read_manifest
 
 CSV_LINES_SCHEMA = StructType([
     StructField("file_name", StringType()),
@@ -35,7 +35,7 @@ def current_state(spark: SparkSession, run_dir: str, snapshot: Directory) -> tup
     """The directory after the last applied batch of the run (the snapshot if none)."""
     entries = read_manifest(spark, run_dir)
     applied = [e for e in entries if e["status"] == "applied"]
-    state = Directory.read(spark, applied[-1]["folder"]) if applied else snapshot
+    state = directory_of(spark, applied[-1]) if applied else snapshot
     return state, entries
 
 

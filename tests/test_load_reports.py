@@ -6,7 +6,7 @@ import datetime as dt
 
 from rolodex.model import STAGING_COLUMNS, Directory
 from rolodex.operators.lookups import FLAT_COLUMNS, contacts_flat
-from rolodex.plans.ingest import ingest_staging_loads
+from rolodex.plans.ingest import ingest_staging_loads, read_manifest
 from rolodex.plans.load_reports import contact_history, load_reports, refused_loads
 from rolodex.runtime import new_folder
 
@@ -47,6 +47,8 @@ def test_reports_and_history(spark):
         4: (4, 4, 2, True, 0, 1, "contactos=4"), 5: (5, 5, 1, True, 0, 1, "contactos=4"),
     }
     assert [tuple(r) for r in spark.read.parquet(f"{folder}/duplicate_emails").collect()] == [(4, 1, "b@example.com", 2)]
+    # A report needs no copy of the directory for each load; an ingest over the same folder writes them later.
+    assert all(entry["folder"] is None for entry in read_manifest(spark, folder))
 
     # The same folder again: the loads are not applied twice, and what was noted of them is read back.
     history = contact_history(spark, rows, snapshot, folder).collect()
