@@ -22,7 +22,7 @@ from rolodex.functions.text import has_text, is_clean_state, null_if_empty
 from rolodex.model import ID_COLUMNS, Directory
 from rolodex.operators.keys import assign_ids, highest_ids, join_known, rank_rows, running_totals
 from rolodex.operators.load import PHONE_KINDS
-from rolodex.operators.survivorship import survivors
+from rolodex.operators.survivorship import survivors_of_loads
 from rolodex.operators.validate import CONTACT_ROUTES, checked_writes
 from rolodex.runtime import stored
 
@@ -103,11 +103,12 @@ class Timeline:
             named = self.orders.where(F.col("entity") == entity).agg(F.max("id")).first()[0] or 0
             self.last_ids[ID_COLUMNS[name]] = max(self.last_ids[ID_COLUMNS[name]], named)
 
-        rows = contact_rows.dropDuplicates(["load_id", "line_no"])
-        chosen = stored(survivors(rows, per_load=True).join(at(0, "load_id"), "load_id"), "survivors")
-        self.refused_loads = chosen.where("first_name is null or last_name is null").select("load_id").distinct()
-        self.survivors = chosen.join(self.refused_loads, "load_id", "left_anti")
-        accepted = rows.join(self.refused_loads, "load_id", "left_anti").join(at(0, "load_id"), "load_id")
+        loads = F.broadcast(at(0, "load_id"))  # one row a load, so that no staging row is moved to meet its load
+        chosen = stored(survivors_of_loads(contact_rows).join(loads, "load_id"), "survivors")
+        self.refused_loads = stored(chosen.where("first_name is null or last_name is null").select("load_id").distinct(), "refused")
+        self.survivors = chosen.join(F.broadcast(self.refused_loads), "load_id", "left_anti")
+        # A copy of a line adds no department, so these rows need not be told apart.
+        accepted = contact_rows.join(F.broadcast(self.refused_loads), "load_id", "left_anti").join(loads, "load_id")
         self.load_departments, self.load_members = self._departments_of_loads(accepted)
         self.calls = stored(checked_writes(api_calls).join(at(1, "seq"), "seq"), "calls")
         self._contacts()

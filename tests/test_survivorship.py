@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import random
+
 import pytest
 
 from rolodex.model import STAGING_COLUMNS
-from rolodex.operators.survivorship import department_frequency, survivors
+from rolodex.operators.survivorship import department_frequency, survivors, survivors_of_loads
 
 
 def _batch(spark, cases):
@@ -63,3 +65,15 @@ def test_result_does_not_depend_on_partitioning(spark):
     one = sorted(tuple(r) for r in survivors(df.repartition(1)).collect())
     many = sorted(tuple(r) for r in survivors(df.repartition(13, "address")).collect())
     assert one == many
+
+
+def test_survivors_of_loads_with_copied_lines(spark):
+    """Lines delivered twice count once, and whole rows are moved to other tasks once."""
+    pick = random.Random(5)
+    cases = [(f"u{pick.randrange(9)}@example.com", pick.choice(["Ops", "ops", "", None, "HR"]), pick.choice([None, "C", "D"]), pick.choice([None, "A", "B"])) for _ in range(120)]
+    rows = _batch(spark, cases).selectExpr("line_no % 4 AS load_id", "* EXCEPT (load_id)")
+    twice = rows.unionByName(rows.where("line_no % 3 = 0"))
+    found = survivors_of_loads(twice)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert sum("SortAggregate" in line and "partial_min(" in line and "company_name" in line for line in plan.splitlines()) == 1
+    assert sorted(map(repr, found.collect())) == sorted(map(repr, survivors(rows, per_load=True).collect()))
