@@ -90,6 +90,11 @@ def _lives(table: DataFrame, id_col: str, key: list[str], gone: DataFrame) -> Da
     return rows.join(gone, "id", "left").withColumn("gone", F.coalesce("gone", F.lit(NEVER)))
 
 
+def _names(survivors: DataFrame) -> DataFrame:
+    """What loads write to the contacts themselves."""
+    return survivors.select("email", "t", "first_name", "last_name", null_if_empty("company_name").alias("company"), "department")
+
+
 class Timeline:
     """The events of a directory's life and the rows that they leave."""
 
@@ -129,10 +134,8 @@ class Timeline:
         """Lives of contacts, the last write to each email, and whom address and phone calls find."""
         mismatch = (F.col("route") == "PUT /contacts/{email}") & ~F.coalesce(F.col("path_norm") == F.col("email"), F.lit(False))
         called = self.calls.where(F.col("route").isin(*CONTACT_ROUTES) & F.col("valid") & ~mismatch)
-        values = ["email", "t", "first_name", "last_name", "company", "department"]
-        self.writes = called.select(*values).unionByName(self.survivors.select(
-            "email", "t", "first_name", "last_name", null_if_empty("company_name").alias("company"), "department"
-        ))
+        self.edits = called.select("email", "t", "first_name", "last_name", "company", "department")
+        self.writes = self.edits.unionByName(_names(self.survivors))
         lives = _lives(self.start.contacts, "contact_id", ["email"], self._gone("contact"))
         self.contacts = _with_created(lives, self.writes, ["email"], self.last_ids["contact_id"])
         children = self.calls.where(F.col("route").isin("POST /addresses", "POST /phones") & F.col("valid"))
@@ -224,22 +227,28 @@ class Timeline:
         called = self.children.where("route = 'POST /phones' and contact_id is not null")
         return loaded.unionByName(called.select("contact_id", "email", "t", "kind", "number"))
 
-    def field_writes(self) -> DataFrame:
-        """(email, fields, t, values): what each load and call left in a contact's fields, as the flat view shows them.
+    def edited_field_writes(self) -> DataFrame:
+        """(email, fields, t, values): what each load and call left in the fields of contacts that calls edited, as the flat view shows them.
 
         Fields that are always written together are one row. Only for a timeline without removals.
         """
-        loads = self._loaded()
-        cities = self.cities.select(F.col("id").alias("city_id"), F.col("name").alias("city"), "state_id")
-        codes = self.states.select(F.col("id").alias("state_id"), F.col("code").alias("state"))
+        edits = self.edits.select("email").unionByName(self.children.where("contact_id is not null").select("email"))
+        edited = stored(edits.distinct(), "edited")
+        # Many contacts are only loaded. Their rows are left out before anything is joined to them.
+        # Without removals each survivor has its contact, whose id is not asked for.
+        loads = self.survivors.join(edited, "email", "left_semi").withColumn("contact_id", F.lit(None).cast("long"))
+        loads = stored(loads.drop("load_id"), "loaded")
+        named = self.edits.unionByName(_names(loads))
+        cities = self.cities.select(F.col("id").alias("city_id"), F.col("name").alias("city"), "state_id").distinct()
+        codes = self.states.select(F.col("id").alias("state_id"), F.col("code").alias("state")).distinct()
         placed = self._address_writes(loads).withColumn("city_id", F.col("held.id"))
         placed = join_known(join_known(placed, cities, "city_id", "t"), codes, "state_id", "t")
         phones = self._phone_writes(loads).where(F.col("kind").isin(*[kind for _, kind in PHONE_KINDS]))
         together = lambda df, *fields: df.select("email", F.array(*map(F.lit, fields)).alias("fields"), "t", F.array(*fields).alias("values"))
         return _union(
-            together(self.writes, "first_name", "last_name", "company", "department"), together(placed, "address", "zip", "city", "state"),
+            together(named, "first_name", "last_name", "company", "department"), together(placed, "address", "zip", "city", "state"),
             phones.select("email", F.array("kind").alias("fields"), "t", F.array("number").alias("values")),
-        ).distinct()
+        )
 
     def directory(self) -> Directory:
         """The eight tables after the last event."""
@@ -326,13 +335,16 @@ def lost_edits(contact_rows: DataFrame, api_calls: DataFrame, start: Directory)
     """
     nothing = start.contacts.sparkSession.createDataFrame([], "removal_id long, requested_at timestamp, entity string, entity_id long")
     line = Timeline(contact_rows, api_calls, nothing, start)
-    writes = stored(line.field_writes().join(line.events.select("t", (F.col("kind") == 1).alias("edit"), "id"), "t"), "field-writes")
+    of = lambda kind, name: line.events.where(F.col("kind") == kind).select("t", F.col("id").alias(name))
+    writes = line.edited_field_writes().join(F.broadcast(of(0, "load_id")), "t", "left")  # one row a load
+    writes = stored(writes.withColumn("edit", F.col("load_id").isNull()), "field-writes")
     field = ["email", "fields"]
     writes = writes.join(writes.where("edit").select(*field).distinct(), field, "left_semi")
-    # Each load is there twice: just before it writes, to ask for the last write, and as a write.
-    made = writes.select(*field, (F.col("t") * 2 + 1).alias("place"), F.struct("t", "edit", "id", "values").alias("write"))
-    asking = writes.where("not edit").select(*field, (F.col("t") * 2).alias("place"), F.col("id").alias("load_id"), F.col("values").alias("by_load"))
+    # Each load is there twice: just before it writes, to ask for the last write, and as a write, whose values nobody asks for.
+    write = F.struct("t", "edit", F.when(F.col("edit"), F.col("values")).alias("values"))
+    made = writes.select(*field, (F.col("t") * 2 + 1).alias("place"), write.alias("write"))
+    asking = writes.where("not edit").select(*field, (F.col("t") * 2).alias("place"), "load_id", F.col("values").alias("by_load"))
     replaced = running_totals(made.unionByName(asking, allowMissingColumns=True), field, "place", "write", "last", F.max)
     pairs = F.arrays_zip(F.col("fields").alias("field"), F.col("last.values").alias("edited"), F.col("by_load").alias("loaded"))
-    lost = replaced.where("load_id is not null and last.edit").select(F.col("last.id").alias("seq"), "email", "load_id", F.inline(pairs).alias("field", "edited", "loaded"))
-    return lost.where("not (edited <=> loaded)").select("seq", "field", "email", "load_id", "edited", "loaded")
+    lost = replaced.where("load_id is not null and last.edit").select(F.col("last.t").alias("t"), "email", "load_id", F.inline(pairs).alias("field", "edited", "loaded"))
+    return lost.where("not (edited <=> loaded)").join(of(1, "seq"), "t").select("seq", "field", "email", "load_id", "edited", "loaded")

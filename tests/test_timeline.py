@@ -10,7 +10,7 @@ import random
 import pytest
 
 from rolodex.model import STAGING_COLUMNS, Directory
-from rolodex.plans.timeline import lost_edits, rebuild_directory
+from rolodex.plans.timeline import Timeline, lost_edits, rebuild_directory
 from rolodex.runtime import new_folder
 
 DAY = dt.datetime(2025, 1, 1)
@@ -258,3 +258,17 @@ def test_edits_lost_to_loads(spark):
     ).collect()
     assert {tuple(r) for r in got} == want and len(got) == len(want)
     assert {r[1] for r in want} >= {"last_name", "company", "address", "city", "principal"}
+
+
+def test_contacts_that_nobody_edited_are_left_out(spark):
+    row = lambda line, email: (1, line, DAY, *[{"email": email}.get(c, "x") for c in STAGING_COLUMNS])
+    loads = spark.createDataFrame(
+        [row(1, "edited@example.com"), row(2, "loaded@example.com")],
+        "load_id long, line_no long, received_at timestamp, " + ", ".join(f"{c} string" for c in STAGING_COLUMNS),
+    )
+    call = (1, DAY + dt.timedelta(days=1), "POST", "/phones", None, json.dumps({"email": "edited@example.com", "kind": "principal", "number": "5"}))
+    calls = spark.createDataFrame([call], "seq long, received_at timestamp, method string, path string, query string, body string")
+    nothing = spark.createDataFrame([], "removal_id long, requested_at timestamp, entity string, entity_id long")
+    writes = Timeline(loads, calls, nothing, Directory.empty(spark)).edited_field_writes().collect()
+    assert {r["email"] for r in writes} == {"edited@example.com"}
+    assert [r["values"] for r in sorted(writes, key=lambda r: r["t"]) if r["fields"] == ["principal"]] == [["x"], ["5"]]
