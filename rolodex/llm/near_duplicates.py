@@ -230,7 +230,8 @@ def _linked(docs: DataFrame, nodes: DataFrame, tables: DataFrame, pairs: DataFra
     pairs = _likely(met.select(F.col("hub.id").alias("a"), F.col("id").alias("b")).distinct(), nodes, percent)
     groups = _joined(groups, stored(_confirmed(pairs, texts, words, percent), "links"))
 
-    rest = tables.join(hubs.select("key", "hub.id"), ["key", "id"], "left_anti").select("key", "id")
+    # Stored, since it is read twice: once to judge the tables and once for their rows.
+    rest = stored(tables.join(hubs.select("key", "hub.id"), ["key", "id"], "left_anti").select("key", "id"), "candidates")
     left = stored(_several_components(rest, groups).select("id", "component").distinct(), "unconnected")
     if left.isEmpty():
         return groups

@@ -69,6 +69,18 @@ def test_many_unlike_variants_of_one_text(spark):
     _assert_near_groups(spark, rows, 5)
 
 
+def test_tables_of_candidates_are_joined_once(spark, monkeypatch):
+    plans, judge = [], near_duplicates._several_components
+
+    def judged(tables, groups):
+        plans.append(tables._jdf.queryExecution().optimizedPlan().toString())
+        return judge(tables, groups)
+
+    monkeypatch.setattr(near_duplicates, "_several_components", judged)
+    near_duplicates.near_duplicates(documents(spark, [" ".join(f"w{k}" for k in range(40)) + f" x{i}" for i in range(4)]), words=2).collect()
+    assert plans and not any("Join" in plan for plan in plans)
+
+
 def _assert_repeats_removed(spark, rows):
     words = [WORD.findall(text or "") for text in rows]
     found = collections.Counter(tuple(w[i : i + 35]) for w in words for i in range(len(w) - 34))
