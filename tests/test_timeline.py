@@ -266,9 +266,9 @@ def test_contacts_that_nobody_edited_are_left_out(spark):
         [row(1, "edited@example.com"), row(2, "loaded@example.com")],
         "load_id long, line_no long, received_at timestamp, " + ", ".join(f"{c} string" for c in STAGING_COLUMNS),
     )
-    call = (1, DAY + dt.timedelta(days=1), "POST", "/phones", None, json.dumps({"email": "edited@example.com", "kind": "principal", "number": "5"}))
+    call = (1, DAY + dt.timedelta(days=1), "POST", "/phones", None, json.dumps({"email": "edited@example.com", "kind": "principal", "number": "55555"}))
     calls = spark.createDataFrame([call], "seq long, received_at timestamp, method string, path string, query string, body string")
     nothing = spark.createDataFrame([], "removal_id long, requested_at timestamp, entity string, entity_id long")
     writes = Timeline(loads, calls, nothing, Directory.empty(spark)).edited_field_writes().collect()
     assert {r["email"] for r in writes} == {"edited@example.com"}
-    assert [r["values"] for r in sorted(writes, key=lambda r: r["t"]) if r["fields"] == ["principal"]] == [["x"], ["5"]]
+    assert [r["values"] for r in sorted(writes, key=lambda r: r["t"]) if r["fields"] == ["principal"]] == [["x"], ["55555"]]
