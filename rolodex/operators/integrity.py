@@ -128,10 +128,10 @@ def violations_over_time(versions: dict[str, DataFrame], first: int, last: int)
         rows = versions[table]
         parts += [found("not_null", table, c, after_loads(rows.where(F.col(c).isNull()))) for c in REQUIRED_COLUMNS[table]]
         for key in UNIQUE_KEYS[table]:
-            held = rows.select(*key, "since", "until").dropna(subset=key)
+            held = rows.select(*key, "since", F.least("until", F.lit(last + 1)).alias("until")).dropna(subset=key)
             # The versions of one row follow each other without a gap; those of several rows overlap.
             shared = held.groupBy(*key).agg(
-                F.sum(F.col("until").cast("decimal(38,0)") - F.col("since")).alias("held"), (F.max("until") - F.min("since")).alias("span"),
+                F.sum(F.col("until") - F.col("since")).alias("held"), (F.max("until") - F.min("since")).alias("span"),
             ).where("held > span").select(*key)
             copies = after_loads(held.join(shared, key, "left_semi"), *key).groupBy(*key, "step").agg(F.count(F.lit(1)).alias("copies"))
             parts.append(found("unique", table, ",".join(key), copies.where("copies > 1"), F.sum(F.col("copies") - 1)))

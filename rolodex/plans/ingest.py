@@ -2,13 +2,15 @@
 
 A batch is all or nothing. All batches are merged together, with the result that
 they have one after another: a large part of the time of a batch applied alone is
-the planning of its many small jobs. Then each applied batch's eight tables are
-written to a new folder under the run folder, which leaves every state readable. A
-manifest row written after the eight tables marks the batch as done, so a restarted
-run goes on from the last written batch and never applies one twice.
-
-Jobs that only ask what the batches did keep the merge alone: it holds every state, and
-a later ingest over the same run folder writes the tables from it.
+the planning of its many small jobs. As an upsert does, each applied batch writes to the
+eight tables the rows that it adds or changes, so what is written grows with the batches
+and not with their number times the size of the directory. Rows that are replaced stay,
+which leaves every state readable: `Directory.read` takes the folder in a batch's report.
+The last state is also written as eight plain tables. A manifest row written after that
+marks a batch as done, so a restarted run never applies one twice.
+
+Jobs that only ask what the batches did leave out the plain tables, which a later ingest
+over the same run folder writes.
 """
 
 from __future__ import annotations
@@ -25,21 +27,18 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rolodex.model import STAGING_COLUMNS, Directory
+from rolodex.model import STAGING_COLUMNS, Directory, read_versions
 from rolodex.operators.integrity import violations_over_time
 from rolodex.operators.load import apply_batch
 from rolodex.operators.lookups import contacts_flat
 from rolodex.operators.profile import CONTACT_COUNT_LABEL, duplicate_emails, staging_count
 from rolodex.operators.survivorship import SURVIVORS_SQL, survivors
-from rolodex.plans.versions import directory_after, read_versions, write_versions
-from rolodex.runtime import at_once, remember, stored
+from rolodex.plans.versions import write_versions
+from rolodex.runtime import at_once, remember, stored, write_parts
 from rolodex.sources.csv_upload import csv_scan, file_lines
 
 DEFAULT_RUN_TS = dt.datetime(2027, 1, 1, tzinfo=dt.timezone.utc)
 
-#: Directories written at the same time. A run that stops loses no more than these.
-WRITTEN_TOGETHER = 8
-
 _log = logging.getLogger("rolodex.ingest")
 
 
@@ -85,24 +84,25 @@ def _write_manifest(spark: SparkSession, run_dir: str, entries: list[dict]) -> N
     df.coalesce(1).write.mode("append").text(os.path.join(run_dir, "manifest"))
 
 
+def _state(entry: dict) -> str:
+    return f"{entry['versions']}@v{entry['step']}"
+
+
 def directory_of(spark: SparkSession, entry: dict) -> Directory:
     """The directory after an applied batch of the manifest."""
-    if entry.get("folder"):
-        return Directory.read(spark, entry["folder"])
-    return directory_after(read_versions(spark, entry["versions"]), entry["step"])
+    return Directory.read(spark, entry.get("folder") or _state(entry))
 
 
-def _write_directories(spark: SparkSession, run_dir: str, entries: list[dict]) -> None:
-    """Write the eight tables after each applied batch to a new folder, and note it in the batch's entry."""
-    merged = {folder: read_versions(spark, folder) for folder in {e["versions"] for e in entries if e["status"] == "applied"}}
-    writes = []
-    for entry in entries:
-        if entry["status"] == "applied":
-            # A new folder for each attempt: one that stopped halfway is never read or written again.
-            entry["folder"] = os.path.join(run_dir, f"step-{entry['step']:06d}-{uuid.uuid4().hex}")
-            writes.append(functools.partial(directory_after(merged[entry["versions"]], entry["step"]).write, entry["folder"]))
-    if writes:
-        at_once(*writes)
+def _write_last(spark: SparkSession, run_dir: str, entries: list[dict]) -> None:
+    """Note in each applied batch's entry where its state is read, and write the last one as eight plain tables."""
+    applied = [entry for entry in entries if entry["status"] == "applied"]
+    for entry in applied:
+        entry["folder"] = _state(entry)
+    if applied:
+        # A new folder for each attempt: one that stopped halfway is never read or written again.
+        folder = os.path.join(run_dir, f"step-{applied[-1]['step']:06d}-{uuid.uuid4().hex}")
+        directory_of(spark, applied[-1]).write(folder)
+        applied[-1]["folder"] = folder
 
 
 def apply_batches(
@@ -145,13 +145,13 @@ def apply_staged(
     `staged` has the staging columns and `batch`. Each batch is (name, run_ts,
     reason); a reason stands for a batch refused before staging. A refused batch
     changes nothing and is recorded; later batches still apply. Without `write_tables`
-    the merge is kept but not the eight tables after each batch.
+    the last state is not written as plain tables.
     """
     manifest = read_manifest(spark, run_dir)
     unwritten = [m for m in manifest if m["status"] == "applied" and not m.get("folder")] if write_tables else []
-    for i in range(0, len(unwritten), WRITTEN_TOGETHER):
-        _write_directories(spark, run_dir, unwritten[i : i + WRITTEN_TOGETHER])
-        _write_manifest(spark, run_dir, unwritten[i : i + WRITTEN_TOGETHER])
+    if unwritten:
+        _write_last(spark, run_dir, unwritten)
+        _write_manifest(spark, run_dir, unwritten)
     done = {m["batch"]: m for m in manifest}
     reports, todo, last = {}, [], None
     for step, (name, run_ts, reason) in enumerate(batches, start=first_step):
@@ -188,35 +188,34 @@ def apply_staged(
     for r in found:
         violations.setdefault(r["step"], []).append(tuple(r)[1:])
 
-    for i in range(0, len(todo), WRITTEN_TOGETHER):
-        entries = []
-        for step, name, run_ts, reason in todo[i : i + WRITTEN_TOGETHER]:
-            profile = profiles.get(step, {"staging_rows": 0, "duplicate_emails": []})
-            reason = reason or profile.get("reason")
-            report = reports[step] = BatchReport(name, "refused" if reason else "applied", run_ts=run_ts, reason=reason, **{k: profile[k] for k in ("staging_rows", "duplicate_emails")})
-            if not reason:
-                report.versions, report.violations = versions_dir, violations.get(step, [])
-                if step in changes:
-                    report.created, report.updated = changes[step]["created"], changes[step]["updated"]
-            contacts += report.created
-            report.report = f"{CONTACT_COUNT_LABEL}{contacts}"
-            entries.append({"step": step, "batch": name} | {
-                k: getattr(report, k) for k in ("status", "reason", "staging_rows", "duplicate_emails", "report", "created", "updated", "folder", "versions")
-            })
-        if write_tables:
-            _write_directories(spark, run_dir, entries)
-        _write_manifest(spark, run_dir, entries)
-        for entry in entries:
-            report = reports[entry["step"]]
-            report.folder = entry["folder"]
-            if not report.reason:
-                last = entry
-            log(f"{report.batch}: staging_rows={report.staging_rows} duplicate_emails={report.duplicate_emails}")
-            if report.reason:
-                log(f"{report.batch}: refused: {report.reason}")
-            if report.violations:
-                log(f"{report.batch}: integrity violations: {report.violations}")
-            log(f"{report.batch}: {report.report}")
+    entries = []
+    for step, name, run_ts, reason in todo:
+        profile = profiles.get(step, {"staging_rows": 0, "duplicate_emails": []})
+        reason = reason or profile.get("reason")
+        report = reports[step] = BatchReport(name, "refused" if reason else "applied", run_ts=run_ts, reason=reason, **{k: profile[k] for k in ("staging_rows", "duplicate_emails")})
+        if not reason:
+            report.versions, report.violations = versions_dir, violations.get(step, [])
+            if step in changes:
+                report.created, report.updated = changes[step]["created"], changes[step]["updated"]
+        contacts += report.created
+        report.report = f"{CONTACT_COUNT_LABEL}{contacts}"
+        entries.append({"step": step, "batch": name} | {
+            k: getattr(report, k) for k in ("status", "reason", "staging_rows", "duplicate_emails", "report", "created", "updated", "folder", "versions")
+        })
+    if write_tables:
+        _write_last(spark, run_dir, entries)
+    _write_manifest(spark, run_dir, entries)
+    for entry in entries:
+        report = reports[entry["step"]]
+        report.folder = entry["folder"]
+        if not report.reason:
+            last = entry
+        log(f"{report.batch}: staging_rows={report.staging_rows} duplicate_emails={report.duplicate_emails}")
+        if report.reason:
+            log(f"{report.batch}: refused: {report.reason}")
+        if report.violations:
+            log(f"{report.batch}: integrity violations: {report.violations}")
+        log(f"{report.batch}: {report.report}")
     return start if last is None else directory_of(spark, last), [reports[step] for step in sorted(reports)]
 
 
@@ -252,7 +251,7 @@ def apply_uploads(
     }
     files = sorted(r["file_name"] for r in csv_lines.select("file_name").distinct().collect())
     staging = os.path.join(run_dir, "staging", uuid.uuid4().hex)
-    rows.write.partitionBy("file_name").parquet(staging)
+    write_parts(rows, "file_name", staging)
     staged = spark.read.schema(rows.schema).parquet(staging)  # there is no file if all uploads are refused
     batches = [(name, run_ts, reasons.get(name)) for name in files]
     return apply_staged(spark, start, staged.withColumnRenamed("file_name", "batch"), batches, run_dir, log, first_step)

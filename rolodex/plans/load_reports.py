@@ -7,11 +7,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rolodex.model import Directory
+from rolodex.model import Directory, read_versions
 from rolodex.operators.lookups import FLAT_COLUMNS, contacts_flat
 from rolodex.operators.survivorship import survivors
 from rolodex.plans.ingest import ingest_staging_loads
-from rolodex.plans.versions import read_versions
 from rolodex.sources.csv_upload import csv_scan
 
 _REPORT = "load_id long, position long, staging_rows long, applied boolean, created long, updated long, report string"

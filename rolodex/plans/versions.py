@@ -11,7 +11,7 @@ from __future__ import annotations
 import functools
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rolodex.functions.text import has_text, is_clean_state, null_if_empty
@@ -19,7 +19,7 @@ from rolodex.model import ID_COLUMNS, TABLE_SCHEMAS, TABLES, Directory
 from rolodex.operators.cleanse import distinct_departments, distinct_memberships
 from rolodex.operators.keys import join_known, max_id, rank_rows
 from rolodex.operators.load import PHONE_KINDS, ids_by_name, state_ids_by_code
-from rolodex.runtime import at_once, stored
+from rolodex.runtime import at_once, stored, write_parts
 
 #: `since` of the rows that were there before the first load, and `until` of those that no load replaces.
 START, NEVER = -1, 2**62
@@ -49,6 +49,8 @@ def _overwritten(table: DataFrame, writes: DataFrame, key: list[str]) -> DataFra
 def write_versions(start: Directory, rows: DataFrame, survivors: DataFrame, loads: DataFrame, folder: str) -> None:
     """Merge accepted loads into `start` in the order of `step` and write all versions of the eight tables to `folder`.
 
+    In each table, the rows that a load wrote are a partition of their own.
+
     `rows` holds the loads' staging rows and `survivors` their survivors, both with
     `step`; `loads` has (step, at), the time of each load. Ids are those that the loads
     would give out one after another.
@@ -101,13 +103,4 @@ def write_versions(start: Directory, rows: DataFrame, survivors: DataFrame, load
         "addresses": _overwritten(start.addresses, addresses, ["contact_id"]),
         "phones": _overwritten(start.phones, phones, ["contact_id", "kind"]),
     }
-    at_once(*[functools.partial(df.write.parquet, os.path.join(folder, f"{name}.parquet")) for name, df in versions.items()])
-
-
-def read_versions(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    return {name: spark.read.parquet(os.path.join(folder, f"{name}.parquet")) for name in TABLES}
-
-
-def directory_after(versions: dict[str, DataFrame], step: int) -> Directory:
-    """The directory as it was after a load."""
-    return Directory.from_tables({name: df.where((F.col("since") <= step) & (F.col("until") > step)) for name, df in versions.items()})
+    at_once(*[functools.partial(write_parts, df, "since", os.path.join(folder, f"{name}.parquet")) for name, df in versions.items()])

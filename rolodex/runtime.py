@@ -10,6 +10,7 @@ from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _scopes: list[list[DataFrame]] = []
 
@@ -48,6 +49,11 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(folder)
 
 
+def write_parts(df: DataFrame, column: str, folder: str) -> None:
+    """Write `df` partitioned by `column`, the rows of one value in few files: a large value is split, small ones share a task."""
+    df.hint("rebalance", F.col(column)).write.partitionBy(column).parquet(folder)
+
+
 def at_once(*jobs: Callable[[], object]) -> list:
     """The results of independent `jobs`, whose Spark jobs share the cluster instead of waiting for each other."""
     with ThreadPoolExecutor(len(jobs)) as pool:

@@ -52,3 +52,20 @@ def test_states_and_violations_after_each_load(spark):
         assert sorted(report.violations) == sorted(map(tuple, integrity_violations(current).collect()))
         assert report.report == f"contactos={current.contacts.count()}"
     assert _rows(last) == _rows(current)
+
+
+def test_batches_write_what_they_change(spark):
+    """Each of many small batches stores its own row, not the whole directory again."""
+    d, at = Directory.empty(spark), TS - dt.timedelta(days=9)
+    people = [(i, "O", "L", f"old{i}@example.com", None, None, at, at) for i in range(1, 201)]
+    d = d.replace(contacts=spark.createDataFrame(people, d.contacts.schema))
+    columns = ", ".join(f"{c} string" for c in STAGING_COLUMNS)
+    batches = []
+    for i in range(1, 6):
+        row = {c: None for c in STAGING_COLUMNS} | {"first_name": "N", "last_name": "L", "email": f"old{i}@example.com"}
+        batches.append((f"load {i}", spark.createDataFrame([tuple(row.values())], columns), TS))
+    run = new_folder(spark, "run")
+    _, reports = apply_batches(spark, d, batches, run)
+    assert [Directory.read(spark, r.folder).contacts.where("first_name = 'N'").count() for r in reports] == [1, 2, 3, 4, 5]
+    # The directory with the five rows that changed, and the last state as plain tables.
+    assert spark.read.option("recursiveFileLookup", True).parquet(f"{run}/*/contacts.parquet").count() == 205 + 200
