@@ -103,3 +103,12 @@ def test_files_are_read_in_splits(spark, tmp_path):
     assert got == sorted((name, i + 1, line) for name, lines in physical.items() for i, line in enumerate(lines))
     rows, refused = csv_scan(file_lines(spark, str(tmp_path)))
     assert refused.isEmpty() and rows.count() == 301
+
+
+def test_records_come_from_lines_that_are_read_once(spark, tmp_path):
+    files = {"a.csv": [HEADER, "Cy,Lee,,,,,,,,cy@example.com,HR", 'Bo,Ox,,"1 Main', 'St",,,,,,bo@example.com,HR'], "b.csv": [HEADER, "Di,Ng"]}
+    _lines(spark, files).write.parquet(str(tmp_path / "lines"))
+    rows, refused = csv_scan(spark.read.parquet(str(tmp_path / "lines")))
+    assert not [f for df in (rows, refused) for f in df.inputFiles() if str(tmp_path) in f]
+    assert sorted((r["file_name"], r["record_no"], r["address"]) for r in rows.collect()) == [("a.csv", 1, None), ("a.csv", 2, "1 Main\nSt")]
+    assert [r["file_name"] for r in refused.collect()] == ["b.csv"]
