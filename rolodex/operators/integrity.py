@@ -126,7 +126,11 @@ def violations_over_time(versions: dict[str, DataFrame], first: int, last: int)
     parts = [found("state_code", "states", "code", after_loads(versions["states"].where(~is_state_code("code"))))]
     for table in TABLES:
         rows = versions[table]
-        parts += [found("not_null", table, c, after_loads(rows.where(F.col(c).isNull()))) for c in REQUIRED_COLUMNS[table]]
+        # One scan a table: planning one for each column takes longer than reading them all.
+        absent = F.array_compact(F.array(*[F.when(F.col(c).isNull(), c) for c in REQUIRED_COLUMNS[table]]))
+        nulls = after_loads(rows.select(F.explode(absent).alias("constraint_name"), "since", "until"), "constraint_name")
+        nulls = nulls.groupBy("step", "constraint_name").agg(F.count(F.lit(1)).alias("violations"))
+        parts.append(nulls.withColumns({"rule": F.lit("not_null"), "table_name": F.lit(f"dir_{table}")}))
         for key in UNIQUE_KEYS[table]:
             held = rows.select(*key, "since", F.least("until", F.lit(last + 1)).alias("until")).dropna(subset=key)
             # The versions of one row follow each other without a gap; those of several rows overlap.

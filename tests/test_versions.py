@@ -5,8 +5,10 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+from pyspark.sql import functions as F
+
 from rolodex.model import STAGING_COLUMNS, TABLES, Directory
-from rolodex.operators.integrity import integrity_violations
+from rolodex.operators.integrity import integrity_violations, violations_over_time
 from rolodex.operators.load import apply_batch
 from rolodex.operators.survivorship import survivors
 from rolodex.plans.ingest import apply_batches
@@ -69,3 +71,14 @@ def test_batches_write_what_they_change(spark):
     assert [Directory.read(spark, r.folder).contacts.where("first_name = 'N'").count() for r in reports] == [1, 2, 3, 4, 5]
     # The directory with the five rows that changed, and the last state as plain tables.
     assert spark.read.option("recursiveFileLookup", True).parquet(f"{run}/*/contacts.parquet").count() == 205 + 200
+
+
+def test_nulls_of_all_columns_are_counted_in_one_scan_of_each_table(spark):
+    empty = Directory.empty(spark)
+    held = {"since": F.lit(0).cast("long"), "until": F.lit(1).cast("long")}
+    versions = {name: empty.table(name).withColumns(held) for name in TABLES}
+    nameless = spark.createDataFrame([(1, None, None, 0, 3), (2, "TX", None, 1, 2)], "state_id long, code string, name string, since long, until long")
+    found = violations_over_time(versions | {"states": nameless}, 0, 2)
+    counts = {(r["constraint_name"], r["step"]): r["violations"] for r in found.where("rule = 'not_null'").collect()}
+    assert counts == {("code", 0): 1, ("code", 1): 1, ("code", 2): 1, ("name", 0): 1, ("name", 1): 2, ("name", 2): 1}
+    assert found._jdf.queryExecution().analyzed().toString().count("not_null AS rule") == len(TABLES)
