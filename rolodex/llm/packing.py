@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from rolodex.llm.hashing import mix
 from rolodex.llm.tables import map_batches, read_table, running_start
-from rolodex.llm.tokens import encoded
+from rolodex.llm.tokens import encoded, forget_words
 from rolodex.runtime import stored
 
 #: Tokens in a sequence, and the id that ends a document.
@@ -80,6 +80,7 @@ def _tokenized(tokenizer: str):
                     ],
                     ["doc_id", "curve", "doc_tokens", "ids"],
                 )
+        forget_words()
 
     return run
 

@@ -69,6 +69,13 @@ def encoder(path: str) -> WordEncoder:
     return _ENCODERS[path]
 
 
+def forget_words() -> None:
+    """Free the words remembered so far: a worker lives on after its task, and would hold them through other steps."""
+    for words in _ENCODERS.values():
+        words.known.clear()
+        words.parts.clear()
+
+
 def encoded(texts: pa.Array, path: str) -> list[np.ndarray]:
     """Token ids of every text; null has none."""
     words = encoder(path)

@@ -7,9 +7,10 @@ import os
 import zlib
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
-from rolodex.llm import mixing, packing, quality, sharding
+from rolodex.llm import mixing, packing, quality, sharding, tokens
 from rolodex.runtime import stored
 
 from tests.llm.samples import WORD, documents, texts
@@ -120,3 +121,9 @@ def test_empty_tables(spark):
     empty = documents(spark, [])
     assert quality.judged(empty).count() == mixing.mixture(empty).count() == packing.packed_pieces(empty, TOKENIZER).count() == 0
     assert sharding.balanced_shards(empty.select("doc_id", "n", "row").toDF("doc_id", "size", "link")).count() == 0
+
+
+def test_words_are_not_held_after_a_task():
+    batch = pa.RecordBatch.from_pydict({"doc_id": [1, 2], "text": ["some words of a text", None]})
+    assert [b.column("doc_tokens").to_pylist()[1] for b in packing._tokenized(TOKENIZER)(iter([batch]))] == [1]
+    assert not tokens.encoder(TOKENIZER).known and not tokens.encoder(TOKENIZER).parts
